@@ -48,7 +48,7 @@ def county_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Keeps ``is_seasonally_adjusted`` so the row key hash can be computed.
     """
-    current = current_panel(spark, data_dir, "county")
+    current = current_panel(spark, data_dir, "county", ["region", LIST_PRICE, *COUNTY_NUMERIC_FEATURES])
     labelled = drop_missing(current, [LIST_PRICE])
     frame = labelled.select(
         *SHORT_KEY,
@@ -100,7 +100,7 @@ WHERE {not_missing_sql([LIST_PRICE])}
 
 def log1p_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """County list price beside its log1p, the label of the log-target models."""
-    current = drop_missing(current_panel(spark, data_dir, "county"), [LIST_PRICE])
+    current = drop_missing(current_panel(spark, data_dir, "county", [LIST_PRICE]), [LIST_PRICE])
     return current.select(*SHORT_KEY, F.col(LIST_PRICE).alias("price"), log1p_of(LIST_PRICE).alias("log_label"))
 
 
@@ -170,9 +170,9 @@ def county_feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- complete cases and scaling
 
-def complete_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def complete_frame(spark: SparkSession, data_dir: str, extra=()) -> DataFrame:
     """Current neighborhood rows with the label and all 13 core features present (NULL/NaN dropped)."""
-    current = current_panel(spark, data_dir, "neighborhood")
+    current = current_panel(spark, data_dir, "neighborhood", [SALE_PRICE, *CORE_FEATURES, *extra])
     return drop_missing(current, [SALE_PRICE, *CORE_FEATURES])
 
 
@@ -258,7 +258,7 @@ FROM ({current_rows('neighborhood_market')})
 
 def keyed_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current neighborhood row assigned to train or test by its key hash, 80/20."""
-    current = current_panel(spark, data_dir, "neighborhood")
+    current = current_panel(spark, data_dir, "neighborhood", [])
     return with_part(current.select(*ROW_KEY), TRAIN_FRACTION).select(*ROW_KEY, "bucket", "part")
 
 
@@ -271,7 +271,7 @@ WHERE {bucket_sql('split')} < 8500
 
 def kfold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five keyed folds over the current state training rows (85% keyed split)."""
-    current = current_panel(spark, data_dir, "state").select(*ROW_KEY)
+    current = current_panel(spark, data_dir, "state", []).select(*ROW_KEY)
     train = current.where(key_bucket("split", ROW_KEY) < fraction_threshold(STATE_TRAIN_FRACTION))
     return with_fold(train, 5).select(*ROW_KEY, "fold")
 
@@ -285,6 +285,6 @@ WHERE {bucket_sql('sample')} < 1500
 
 def market_keyed_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeatable 15% sample of current neighborhood rows by key hash."""
-    current = current_panel(spark, data_dir, "neighborhood")
+    current = current_panel(spark, data_dir, "neighborhood", ["region", SALE_PRICE])
     sample = keyed_sample(current, SAMPLE_FRACTION, "sample")
     return sample.select(*ROW_KEY, "region", SALE_PRICE, "last_updated")

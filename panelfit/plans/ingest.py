@@ -15,9 +15,18 @@ from panelfit.sources.market import read_market, read_zip_text
 from panelfit.sources.sinks import write_parquet
 
 
-def current_panel(spark: SparkSession, data_dir: str, level: str) -> DataFrame:
-    """Current version per natural key of a typed level (state, county or neighborhood)."""
-    return latest_version(read_market(spark, data_dir, level), NATURAL_KEY)
+def current_panel(spark: SparkSession, data_dir: str, level: str, columns=None) -> DataFrame:
+    """Current version per natural key of a typed level (state, county or neighborhood).
+
+    ``columns`` lists the non-key columns a job needs; projecting them before
+    the aggregation keeps the Parquet scan to those columns (the aggregate
+    carries whole rows, which the optimiser cannot prune afterwards).
+    """
+    panel = read_market(spark, data_dir, level)
+    if columns is not None:
+        keep = list(NATURAL_KEY) + [c for c in dict.fromkeys([*columns, "last_updated"]) if c not in NATURAL_KEY]
+        panel = panel.select(*keep)
+    return latest_version(panel, NATURAL_KEY)
 
 
 def current_zip_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ TYPED_LEVELS = ("state", "county", "neighborhood")
 
 
 def _current_levels(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {level: current_panel(spark, data_dir, level).select(SALE_PRICE) for level in TYPED_LEVELS}
+    return {level: current_panel(spark, data_dir, level, [SALE_PRICE]).select(SALE_PRICE) for level in TYPED_LEVELS}
 
 
 def _positive_values_sql() -> str:
