@@ -7,7 +7,9 @@ aggregates (``avg``, ``covar_pop``) and map-side partial aggregation; only
 O(d^2) numbers per group reach the driver, whatever the number of rows.
 Groups are merged with the pairwise update of Chan et al., so the statistics
 of "all folds but f" never need another pass. Every candidate of a grid, on
-every fold, is then solved from these small matrices.
+every fold, is then solved from these small matrices, and its validation
+error follows from the validation group's own statistics, so a whole k-fold
+grid search reads the rows once.
 
 The elastic net is the one MLlib's ``LinearRegression`` minimises with
 ``standardization=True``: with z_j = (x_j - mean_j)/sd_j and
@@ -53,6 +55,18 @@ class Moments:
     def covariance(self) -> np.ndarray:
         return self.comoment / self.n
 
+    def squared_error(self, model: "LinearModel") -> float:
+        """Sum of squared errors of ``model`` over the rows these statistics describe.
+
+        Exact algebra on the centred statistics: n (mean residual)^2 plus the
+        residual co-moment, so scoring a model on a row group needs no scan.
+        """
+        d = len(model.coefficients)
+        b = np.asarray(model.coefficients, dtype=float)
+        mean_residual = self.mean[d] - model.intercept - b @ self.mean[:d]
+        spread = self.comoment[d, d] - 2.0 * b @ self.comoment[:d, d] + b @ self.comoment[:d, :d] @ b
+        return float(max(self.n * mean_residual**2 + spread, 0.0))
+
 
 def merge_all(parts: Iterable[Moments]) -> Moments:
     total = None
