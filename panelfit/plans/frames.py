@@ -111,10 +111,11 @@ WITH frame AS ({COUNTY_FRAME_SQL}),
 counts AS (
   SELECT region, CAST(sum(CASE WHEN {bucket_sql('split')} < 8000 THEN 1 ELSE 0 END) AS BIGINT) AS training_rows
   FROM frame GROUP BY region),
-n AS (SELECT count(*) AS n FROM counts WHERE training_rows > 0)
+n AS (SELECT count(*) AS n FROM counts WHERE training_rows > 0 AND region IS NOT NULL)
 SELECT region,
-       CAST(CASE WHEN training_rows > 0
-            THEN row_number() OVER (ORDER BY CASE WHEN training_rows > 0 THEN 0 ELSE 1 END, training_rows DESC, region) - 1
+       CAST(CASE WHEN training_rows > 0 AND region IS NOT NULL
+            THEN row_number() OVER (ORDER BY CASE WHEN training_rows > 0 AND region IS NOT NULL THEN 0 ELSE 1 END,
+                                    training_rows DESC, region) - 1
             ELSE (SELECT n FROM n) END AS INTEGER) AS region_index,
        training_rows
 FROM counts
@@ -130,7 +131,7 @@ def region_index(spark: SparkSession, data_dir: str) -> DataFrame:
 REGION_INDICATORS_SQL = f"""
 WITH frame AS ({COUNTY_FRAME_SQL}),
 dictionary AS ({REGION_DICTIONARY_SQL}),
-n AS (SELECT count(*) AS n FROM dictionary WHERE training_rows > 0)
+n AS (SELECT count(*) AS n FROM dictionary WHERE training_rows > 0 AND region IS NOT NULL)
 SELECT f.table_id, f.period_begin, f.property_type_id,
        CAST(list_transform(range(0, (SELECT n FROM n)),
             lambda i: CASE WHEN i = d.region_index THEN 1.0 ELSE 0.0 END) AS DOUBLE[]) AS region_vec
