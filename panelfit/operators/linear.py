@@ -1,10 +1,10 @@
 """Least squares and elastic net from sufficient statistics.
 
 A linear model on d features needs only the count, the means and the
-co-moment matrix of (features, label). One Spark aggregation computes them
-per group (for example per fold) with numerically stable built-in
-aggregates (``avg``, ``covar_pop``) and map-side partial aggregation; only
-O(d^2) numbers per group reach the driver, whatever the number of rows.
+co-moment matrix of (features, label). A Spark aggregation computes them per
+group (for example per fold) from mean-shifted values, with map-side partial
+aggregation; only O(d^2) numbers per group reach the driver, whatever the
+number of rows.
 Groups are merged with the pairwise update of Chan et al., so the statistics
 of "all folds but f" never need another pass. Every candidate of a grid, on
 every fold, is then solved from these small matrices, and its validation
@@ -28,6 +28,8 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,27 +82,39 @@ def merge_all(parts: Iterable[Moments]) -> Moments:
 def moments(df: DataFrame, features: Sequence[str], label: str, by: str | None = None) -> dict:
     """Sufficient statistics of (features, label), overall (key None) or per value of ``by``.
 
-    One aggregation; the result holds one small row per group.
+    Rows must be complete (no NULL). Two passes: the column means, used as a
+    shift, then one aggregation of the shifted values and their pairwise
+    products packed in a single vector and summed by MLlib's ``Summarizer``
+    (one aggregate with a dense buffer, map-side combined). Shifting by the
+    mean keeps the co-moments free of cancellation.
     """
     cols = list(features) + [label]
     d = len(cols)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]
-    for i in range(d):
-        for j in range(i, d):
-            aggs.append(F.covar_pop(F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")).alias(f"c{i}_{j}"))
-    rows = (df.groupBy(by).agg(*aggs) if by else df.agg(*aggs)).collect()
+    values = [F.col(c).cast("double") for c in cols]
+    means = df.agg(*[F.avg(v).alias(f"m{i}") for i, v in enumerate(values)]).first()
+    shift = np.array([means[f"m{i}"] if means[f"m{i}"] is not None else 0.0 for i in range(d)], dtype=float)
+    shifted = [v - F.lit(float(c)) for v, c in zip(values, shift)]
+    upper = [(i, j) for i in range(d) for j in range(i, d)]
+    terms = shifted + [shifted[i] * shifted[j] for i, j in upper]
+    vector = array_to_vector(F.array(*terms)).alias("_terms")
+    summary = Summarizer.metrics("count", "sum").summary(F.col("_terms")).alias("_s")
+    if by:
+        rows = df.select(F.col(by), vector).groupBy(by).agg(summary).collect()
+    else:
+        rows = df.select(vector).agg(summary).collect()
     out = {}
     for row in rows:
-        n = int(row["n"])
-        if n == 0:
+        stats = row["_s"]
+        if stats is None or not stats["count"]:
             continue
-        mean = np.array([row[f"m{i}"] for i in range(d)], dtype=float)
-        cov = np.zeros((d, d))
-        for i in range(d):
-            for j in range(i, d):
-                cov[i, j] = cov[j, i] = row[f"c{i}_{j}"]
-        out[row[by] if by else None] = Moments(n, mean, cov * n)
+        n = int(stats["count"])
+        sums = stats["sum"].toArray()
+        mean_shifted = sums[:d] / n
+        products = np.zeros((d, d))
+        for k, (i, j) in enumerate(upper):
+            products[i, j] = products[j, i] = sums[d + k] / n
+        comoment = (products - np.outer(mean_shifted, mean_shifted)) * n
+        out[row[by] if by else None] = Moments(n, shift + mean_shifted, comoment)
     return out
 
 
