@@ -43,6 +43,21 @@ def keyed_split(
     return df.where(bucket < bound), df.where(bucket >= bound)
 
 
+def split(
+    df: DataFrame, weights: Sequence[float] = (0.8, 0.2), seed: int = 42, keys: Sequence[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Two-way split: by key hash when ``keys`` is given (repeatable), else ``randomSplit``.
+
+    ``randomSplit`` depends on partitioning and row order, so only keyed
+    splits can be reproduced by another engine or another cluster size.
+    """
+    total = float(sum(weights))
+    if keys is None:
+        train, test = df.randomSplit([w / total for w in weights], seed)
+        return train, test
+    return keyed_split(df, weights[0] / total, "split", keys, seed)
+
+
 def keyed_sample(
     df: DataFrame, fraction: float, salt: str = "sample", key: Sequence[str] = ROW_KEY, seed: int = 42
 ) -> DataFrame:
