@@ -117,23 +117,37 @@ class VersionedTable:
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.fieldNames())
 
-    def exists(self) -> bool:
+    MARKER = "_current_version_table"
+
+    def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path)
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+    def exists(self) -> bool:
+        fs, path = self._fs_path(self.path)
+        return fs.exists(path)
 
     def create(self, rows: DataFrame) -> None:
-        """Write the initial table: the current version per key of ``rows``."""
+        """Write the initial table (the current version per key of ``rows``) and mark it as ours."""
         current = latest_version(rows.select(*self.schema.fieldNames()), self.key, self.version)
         write_parquet(current.select(*self.schema.fieldNames()), self.path, partition_by=[self.partition])
+        fs, marker = self._fs_path(f"{self.path}/{self.MARKER}")
+        fs.create(marker, False).close()
 
     def merge(self, incoming: DataFrame) -> None:
-        """Upsert ``incoming`` by key; older or equal incoming versions change nothing."""
+        """Upsert ``incoming`` by key; older or equal incoming versions change nothing.
+
+        Merging rewrites partitions, so it only runs on a table this class
+        created (it carries a marker file that readers ignore).
+        """
         names = self.schema.fieldNames()
         if not self.exists():
             self.create(incoming)
             return
+        fs, marker = self._fs_path(f"{self.path}/{self.MARKER}")
+        if not fs.exists(marker):
+            raise ValueError(f"{self.path} was not created as a current-version table; refusing to rewrite it")
         batch = latest_version(incoming.select(*names), self.key, self.version)
         batch = materialize(batch)
         touched = [row[0] for row in batch.select(self.partition).distinct().collect()]

@@ -11,7 +11,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -50,8 +49,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def persist(df: DataFrame) -> DataFrame:
-    """Keep a small, repeatedly scanned frame in memory, spilling to disk."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)

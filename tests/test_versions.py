@@ -90,3 +90,16 @@ def test_versioned_table_merges_touched_partitions(spark, scratch_dir):
     got = sorted(str(tuple(r)) for r in table.read().collect())
     want = sorted(str(tuple(r)) for r in latest_version(feed).select(*schema.fieldNames()).collect())
     assert got == want
+
+
+def test_versioned_table_refuses_foreign_table(spark, scratch_dir):
+    feed = _feed(spark)
+    path = f"{scratch_dir}/foreign"
+    feed.write.partitionBy("period_begin").parquet(path)
+    table = VersionedTable(spark, path, feed.schema)
+    try:
+        table.merge(feed)
+    except ValueError as error:
+        assert "refusing" in str(error)
+    else:
+        raise AssertionError("merge rewrote a table it did not create")
