@@ -149,11 +149,11 @@ class VersionedTable:
         if not fs.exists(marker):
             raise ValueError(f"{self.path} was not created as a current-version table; refusing to rewrite it")
         batch = latest_version(incoming.select(*names), self.key, self.version)
-        batch = materialize(batch)
-        touched = [row[0] for row in batch.select(self.partition).distinct().collect()]
+        touched = [row[0] for row in incoming.select(self.partition).distinct().collect()]
         if not touched:
             return
         current = self.read().where(F.col(self.partition).isin(touched))
+        # checkpoint: the rewrite below must not read the partitions it replaces
         merged = materialize(merge_versions(current, batch, self.key, self.version).select(*names))
         (
             merged.hint("rebalance", self.partition)
