@@ -1,10 +1,12 @@
-"""Consistency audits of published derived metrics.
+"""Data-quality audits of the current panel, per (region, property type) series.
 
 ``median_sale_price_yoy`` is published as the relative change of the sale
 price against the same region, property type and month one year earlier.
-The audit recomputes it from the current panel and lists the rows where the
-published value and the recomputed one disagree, so restated or corrupted
-prices (which make both the level and the change wrong) can be traced.
+The consistency audit recomputes it and lists rows where the published and
+recomputed values disagree, so restated or corrupted prices (which make both
+the level and the change wrong) can be traced. The outlier audit flags
+prices far from their own series' median, such as values published 100
+times too large or 1000 times too small, before they reach training.
 """
 
 from __future__ import annotations
@@ -100,3 +102,50 @@ SELECT * FROM (
       WHEN published_yoy IS NOT NULL AND recomputed_yoy IS NULL THEN 'unsupported' END AS status
   FROM scored) WHERE status IS NOT NULL
 """
+
+
+# ---------------------------------------------------------------- price outliers
+
+OUTLIER_FACTOR = 20.0
+
+
+def price_outliers(current: DataFrame, value: str = SALE_PRICE, factor: float = OUTLIER_FACTOR) -> DataFrame:
+    """Rows whose price is more than ``factor`` times above or below the median of their own series.
+
+    The median is ``percentile_approx`` over the series' finite, positive
+    prices as a window aggregate; a series holds at most one current row per
+    month, so each window partition is bounded by the calendar (and small
+    enough for the sketch to be exact).
+    """
+    price = F.col(value)
+    usable = finite(value) & (price > 0)
+    series = Window.partitionBy(*SERIES)
+    median = F.percentile_approx(F.when(usable, price), 0.5, 10000).over(series)
+    framed = current.withColumn("series_median", median).where(usable & F.col("series_median").isNotNull())
+    ratio = price / F.col("series_median")
+    flag = F.when(ratio > factor, F.lit("too_large")).when(ratio < 1.0 / factor, F.lit("too_small"))
+    return framed.select(
+        *ROW_KEY, "region", price.alias(value), "series_median", ratio.alias("ratio"), flag.alias("flag")
+    ).where(F.col("flag").isNotNull())
+
+
+def price_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current neighborhood rows whose sale price is over 20 times above or below its series median."""
+    current = current_panel(spark, data_dir, "neighborhood", ["region", SALE_PRICE])
+    return price_outliers(current)
+
+
+PRICE_OUTLIERS_SQL = f"""
+WITH cur AS ({current_rows('neighborhood_market')}),
+usable AS (SELECT * FROM cur WHERE isfinite(median_sale_price) AND median_sale_price > 0),
+medians AS (
+  SELECT *, quantile_disc(median_sale_price, 0.5) OVER (
+      PARTITION BY table_id, property_type_id, is_seasonally_adjusted, period_duration) AS series_median
+  FROM usable)
+SELECT * FROM (
+  SELECT table_id, period_begin, property_type_id, is_seasonally_adjusted, region, median_sale_price, series_median,
+         median_sale_price / series_median AS ratio,
+         CASE WHEN median_sale_price / series_median > {OUTLIER_FACTOR} THEN 'too_large'
+              WHEN median_sale_price / series_median < 1.0 / {OUTLIER_FACTOR} THEN 'too_small' END AS flag
+  FROM medians) WHERE flag IS NOT NULL
+"""
