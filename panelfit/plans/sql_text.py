@@ -1,4 +1,4 @@
-"""Helpers that spell recurring clauses of the reference SQL kept beside each job.
+"""Helpers that spell recurring clauses of the equivalent SQL kept beside each job.
 
 The SQL states, in plain SQL over the source tables, what a job returns; the
 tests run it in DuckDB and compare. These helpers only produce text.

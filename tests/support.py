@@ -1,4 +1,4 @@
-"""Comparison of Spark results with the reference SQL run in DuckDB."""
+"""Comparison of Spark results with the equivalent SQL run in DuckDB."""
 
 from __future__ import annotations
 

@@ -22,6 +22,7 @@ def _row(tid, month, price, day, ptype=-1):
 
 
 def _feed(spark):
+    # A made-up feed: repeats, a restatement, a late older version and a hot key.
     rows = [
         _row(1, 1, 100.0, 1),
         _row(1, 1, 100.0, 1),  # exact repeat
