@@ -27,7 +27,7 @@ def gbt(max_iter: int = 20, max_depth: int = 5, step_size: float = 0.1, seed: in
     return GBTRegressor(maxIter=max_iter, maxDepth=max_depth, stepSize=step_size, seed=seed, lossType="squared", **params)
 
 
-def regression_pipeline(
+def preprocessing(
     features: Sequence[str],
     model,
     categorical: Sequence[str] = (),
@@ -35,11 +35,7 @@ def regression_pipeline(
     handle_invalid: str = "skip",
     label: str = "label",
 ) -> Pipeline:
-    """index -> encode (per categorical) -> assemble -> optional min-max scale -> regress.
-
-    Every fitted stage learns from the rows the pipeline is fitted on, so in
-    tuning each fold's indexer and scaler see only that fold's training rows.
-    """
+    """index -> encode (per categorical) -> assemble -> optional min-max scale; points ``model`` at the output."""
     stages = []
     inputs = list(features)
     for c in categorical:
@@ -53,10 +49,26 @@ def regression_pipeline(
     else:
         model.setFeaturesCol("features")
     model.setLabelCol(label)
-    stages.append(model)
     return Pipeline(stages=stages)
 
 
+def regression_pipeline(
+    features: Sequence[str],
+    model,
+    categorical: Sequence[str] = (),
+    scale: bool = True,
+    handle_invalid: str = "skip",
+    label: str = "label",
+) -> Pipeline:
+    """index -> encode (per categorical) -> assemble -> optional min-max scale -> regress.
+
+    Every fitted stage learns from the rows the pipeline is fitted on, so in
+    tuning each fold's indexer and scaler see only that fold's training rows.
+    """
+    prep = preprocessing(features, model, categorical, scale, handle_invalid, label)
+    return Pipeline(stages=[*prep.getStages(), model])
+
+
 def importance_rows(model, names: Sequence[str]) -> list[tuple[str, int, float]]:
     """(feature, 1-based position, importance) from MLlib's normalised impurity importances."""
     values = model.featureImportances.toArray()
