@@ -167,3 +167,26 @@ def test_gain_shares_sum_to_one(spark):
     fitted = regression_pipeline(FEATURES, gbt(max_iter=5, max_depth=3), scale=False).fit(df)
     shares = boosting_gain_shares(fitted.stages[-1], fitted.stages[0].transform(df), "features")
     assert all(0.0 <= s <= 1.0 for s in shares) and math.isclose(sum(shares), 1.0, rel_tol=1e-9)
+
+
+def test_tree_kfold_search_matches_cross_validator(spark):
+    from pyspark.ml.evaluation import RegressionEvaluator
+    from pyspark.ml.tuning import CrossValidator
+
+    from panelfit.operators.trees import preprocessing
+    from panelfit.operators.tuning import kfold_search, param_maps
+
+    df, _, _, _ = _synthetic(spark, n=240)
+    candidates = grid(maxDepth=(1, 2), maxIter=(2, 3))
+    model = gbt(max_iter=2, max_depth=1)
+    prep = preprocessing(FEATURES, model, scale=True)
+    ours = kfold_search(prep, model, candidates, df, 3, key=("id",))
+    folded = df.withColumn("_fold", key_fold(3, "fold", key=("id",)))
+    reference_model = gbt(max_iter=2, max_depth=1)
+    pipeline = regression_pipeline(FEATURES, reference_model, scale=True)
+    cv = CrossValidator(
+        estimator=pipeline, estimatorParamMaps=param_maps(reference_model, candidates),
+        evaluator=RegressionEvaluator(metricName="rmse"), numFolds=3, foldCol="_fold",
+    ).fit(folded)
+    assert ours.scores == pytest.approx(list(cv.avgMetrics), rel=1e-9)
+    assert ours.best == int(np.argmin(cv.avgMetrics))
