@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelfit.columns import METRIC_COLUMNS, NATURAL_KEY, SHORT_KEY, market_schema
-from panelfit.operators.cleaning import clean_text_panel, completeness, quarantine_text_panel
+from panelfit.operators.cleaning import clean_text, clean_text_panel, completeness, quarantine_text_panel
 from panelfit.operators.profile import missing_value_profile as profile_missing
 from panelfit.operators.versions import VersionedTable, latest_version, version_audit as audit_versions
 from panelfit.plans.sql_text import column_list, current_rows
@@ -29,14 +30,22 @@ def current_panel(spark: SparkSession, data_dir: str, level: str, columns=None)
     return latest_version(panel, NATURAL_KEY)
 
 
-def current_zip_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_zip_panel(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
     """Typed zip rows, current version per (table_id, period_begin, property_type_id).
 
     Copies of a line may differ in formatting only; among copies with the
-    same ``last_updated`` the one with more parseable metrics wins.
+    same ``last_updated`` the one with more parseable metrics wins. With
+    ``columns``, only those (plus the key) are read and typed.
     """
-    typed = clean_text_panel(read_zip_text(spark, data_dir), "zip")
-    return latest_version(typed, SHORT_KEY, tiebreak=completeness())
+    raw = read_zip_text(spark, data_dir)
+    schema = market_schema("zip")
+    if columns is not None:
+        keep = list(dict.fromkeys([*NATURAL_KEY, *columns, "last_updated"]))
+        raw = raw.select(*keep)
+        schema = T.StructType([f for f in schema.fields if f.name in keep])
+    typed = clean_text(raw, schema, key="table_id")
+    metrics = tuple(c for c in METRIC_COLUMNS if c in schema.fieldNames())
+    return latest_version(typed, SHORT_KEY, tiebreak=completeness(metrics))
 
 
 # ---------------------------------------------------------------- current version
