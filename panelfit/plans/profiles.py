@@ -1,10 +1,12 @@
-"""Label profiles across geographic levels: skew and percentiles of sale price."""
+"""Market profiles: sale-price skew and percentiles per level, and metro price indexes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from panelfit.columns import SALE_PRICE
+from panelfit.functions.labels import finite
 from panelfit.operators.profile import approx_label_quantiles as quantiles_of, label_skew_summary as skew_of
 from panelfit.plans.ingest import current_panel
 from panelfit.plans.sql_text import current_rows
@@ -45,3 +47,54 @@ def label_skew_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_label_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 1st-99th percentiles of the finite sale price per level of the current panel."""
     return quantiles_of(_current_levels(spark, data_dir), SALE_PRICE)
+
+
+def price_index(current: DataFrame, group: str, value: str = SALE_PRICE, weight: str = "homes_sold") -> DataFrame:
+    """Monthly sales-weighted mean of ``value`` per ``group``, with its change against 12 months earlier.
+
+    Rows count when the value is finite and positive, the weight is
+    positive and the group is known. The grouped sums combine map-side, so a
+    group holding a large share of the rows never gathers them in one task;
+    the year-over-year change is a range window over each group's monthly
+    series, which the calendar bounds.
+    """
+    usable = current.where(
+        finite(value) & (F.col(value) > 0) & (F.col(weight) > 0) & F.col(group).isNotNull()
+    )
+    monthly = usable.groupBy(group, "period_begin").agg(
+        F.count(F.lit(1)).alias("regions"),
+        F.sum(weight).cast("bigint").alias(weight),
+        (F.sum(F.col(value) * F.col(weight)) / F.sum(weight)).alias("price_index"),
+    )
+    month_index = F.year("period_begin") * 12 + F.month("period_begin")
+    year_before = Window.partitionBy(group).orderBy(month_index).rangeBetween(-12, -12)
+    prior = F.max("price_index").over(year_before)
+    return monthly.withColumn("price_index_yoy", F.col("price_index") / prior - F.lit(1.0))
+
+
+def metro_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales-weighted median-price index per metro area of the current neighborhood panel."""
+    metro = "parent_metro_region_metro_code"
+    current = current_panel(spark, data_dir, "neighborhood", [SALE_PRICE, "homes_sold", metro])
+    index = price_index(current, metro)
+    return index.select(
+        F.col(metro).alias("metro_code"), "period_begin", "regions", "homes_sold", "price_index", "price_index_yoy"
+    )
+
+
+METRO_PRICE_INDEX_SQL = f"""
+WITH cur AS ({current_rows('neighborhood_market')}),
+monthly AS (
+  SELECT parent_metro_region_metro_code AS metro_code, period_begin, count(*) AS regions,
+         CAST(sum(homes_sold) AS BIGINT) AS homes_sold,
+         sum(median_sale_price * homes_sold) / sum(homes_sold) AS price_index
+  FROM cur
+  WHERE isfinite(median_sale_price) AND median_sale_price > 0 AND homes_sold > 0
+    AND parent_metro_region_metro_code IS NOT NULL
+  GROUP BY parent_metro_region_metro_code, period_begin)
+SELECT m.metro_code, m.period_begin, m.regions, m.homes_sold, m.price_index,
+       m.price_index / p.price_index - 1.0 AS price_index_yoy
+FROM monthly m LEFT JOIN monthly p
+  ON p.metro_code = m.metro_code
+ AND year(p.period_begin) * 12 + month(p.period_begin) = year(m.period_begin) * 12 + month(m.period_begin) - 12
+"""
