@@ -98,3 +98,63 @@ FROM monthly m LEFT JOIN monthly p
   ON p.metro_code = m.metro_code
  AND year(p.period_begin) * 12 + month(p.period_begin) = year(m.period_begin) * 12 + month(m.period_begin) - 12
 """
+
+
+TOP_K = 5
+SALTS = 16
+
+
+def top_k_per_group(df: DataFrame, group: list[str], order: list, k: int, salt_of, salts: int = SALTS) -> DataFrame:
+    """Exact top ``k`` rows per group under a total ``order``, in two phases.
+
+    Rows are first ranked inside (group, salt) sub-groups and only each
+    sub-group's top ``k`` survive; the final ranking runs on at most
+    ``k * salts`` candidates per group. A group holding a large share of all
+    rows is therefore sorted by ``salts`` tasks, never by one.
+    """
+    salted = df.withColumn("_salt", F.pmod(salt_of, F.lit(salts)))
+    local = Window.partitionBy(*group, "_salt").orderBy(*order)
+    candidates = salted.withColumn("_local", F.row_number().over(local)).where(F.col("_local") <= k)
+    final = Window.partitionBy(*group).orderBy(*order)
+    ranked = candidates.withColumn("rank", F.row_number().over(final)).where(F.col("rank") <= k)
+    return ranked.drop("_salt", "_local")
+
+
+def region_rank_by_price_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top five neighborhoods per state and month by 12-month growth of the all-residential sale price."""
+    from panelfit.plans.audits import with_prior_year
+
+    current = current_panel(spark, data_dir, "neighborhood", ["region", "state_code", SALE_PRICE])
+    rows = current.where((F.col("property_type_id") == -1) & ~F.col("is_seasonally_adjusted"))
+    rows = with_prior_year(rows, SALE_PRICE)
+    prior = F.col(f"prior_{SALE_PRICE}")
+    growing = rows.where(finite(SALE_PRICE) & (F.col(SALE_PRICE) > 0) & finite(prior) & (prior > 0))
+    growing = growing.withColumn("growth", F.col(SALE_PRICE) / prior - F.lit(1.0))
+    ranked = top_k_per_group(
+        growing, ["state_code", "period_begin"], [F.desc("growth"), F.asc("table_id")], TOP_K, F.xxhash64("table_id")
+    )
+    return ranked.select(
+        "state_code", "period_begin", F.col("rank").cast("int").alias("rank"), "table_id", "region",
+        SALE_PRICE, f"prior_{SALE_PRICE}", "growth",
+    )
+
+
+PRICE_GROWTH_LEADERS_SQL = f"""
+WITH cur AS ({current_rows('neighborhood_market')}),
+series AS (SELECT * FROM cur WHERE property_type_id = -1 AND NOT is_seasonally_adjusted),
+paired AS (
+  SELECT c.state_code, c.period_begin, c.table_id, c.region, c.median_sale_price,
+         p.median_sale_price AS prior_median_sale_price
+  FROM series c JOIN series p
+    ON p.table_id = c.table_id AND p.period_duration = c.period_duration
+   AND year(p.period_begin) * 12 + month(p.period_begin) = year(c.period_begin) * 12 + month(c.period_begin) - 12
+  WHERE isfinite(c.median_sale_price) AND c.median_sale_price > 0
+    AND isfinite(p.median_sale_price) AND p.median_sale_price > 0),
+ranked AS (
+  SELECT *, median_sale_price / prior_median_sale_price - 1.0 AS growth,
+         CAST(row_number() OVER (PARTITION BY state_code, period_begin
+              ORDER BY median_sale_price / prior_median_sale_price - 1.0 DESC, table_id) AS INTEGER) AS rank
+  FROM paired)
+SELECT state_code, period_begin, rank, table_id, region, median_sale_price, prior_median_sale_price, growth
+FROM ranked WHERE rank <= {TOP_K}
+"""

@@ -52,3 +52,20 @@ def test_quantiles_of_small_frame(spark):
     df = spark.createDataFrame([(float(v),) for v in range(1, 101)], "median_sale_price double")
     got = {r.p: r.value for r in approx_label_quantiles({"l": df}, "median_sale_price").collect()}
     assert got[0.5] == 50.0 and got[0.99] == 99.0
+
+
+def test_two_phase_top_k_equals_brute_force(spark):
+    from pyspark.sql import functions as F
+
+    from panelfit.plans.profiles import top_k_per_group
+
+    # Made-up rows: one hot group holding most rows, a small group, and tied scores.
+    rows = [("hot", i, float(i % 37)) for i in range(3000)] + [("small", i, float(i)) for i in range(3)]
+    df = spark.createDataFrame(rows, "g string, id bigint, score double")
+    ranked = top_k_per_group(df, ["g"], [F.desc("score"), F.asc("id")], 5, F.xxhash64("id"), salts=7)
+    got = {(r.g, r.rank): r.id for r in ranked.collect()}
+    for group in ("hot", "small"):
+        members = sorted((r for r in rows if r[0] == group), key=lambda r: (-r[2], r[1]))[:5]
+        for rank, member in enumerate(members, start=1):
+            assert got[(group, rank)] == member[1]
+    assert len(got) == 5 + 3
