@@ -109,7 +109,7 @@ def fit_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text",
               .withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= per_language))
     texts = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).alias("label"))
     features = F.pandas_udf(_training_rows, "binary")
-    sample = texts.join(chosen.drop("rank"), ["key", "label"]).where("text IS NOT NULL")
+    sample = texts.join(F.broadcast(chosen.drop("rank")), ["key", "label"]).where("text IS NOT NULL")
     rows = sample.select("label", features("text").alias("x")).toPandas()
     languages = sorted(rows["label"].unique())
     code = codewords(len(languages))

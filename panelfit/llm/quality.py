@@ -71,24 +71,24 @@ class QualityModel:
         return scored(text)
 
 
-def _sample(docs: DataFrame, key: str, text: str, size: int) -> np.ndarray:
-    """Features of at most ``size`` documents, those with the smallest hash of their key."""
+def _sample(docs: DataFrame, keys: DataFrame, key: str, text: str, size: int) -> np.ndarray:
+    """Features of the documents with the ``size`` keys of smallest hash."""
     packed = F.pandas_udf(lambda texts: texts.map(lambda x: features(x).astype(np.float16).tobytes()), "binary")
-    keys = docs.select(F.col(key).alias("key")).distinct().orderBy(F.xxhash64("key"), "key").limit(size)
-    chosen = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(keys, "key")
-    rows = [bytes(r.x) for r in chosen.select(packed("text").alias("x")).toLocalIterator()][:size]
+    chosen = keys.select(F.col(key).alias("key")).distinct().orderBy(F.xxhash64("key"), "key").limit(size)
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), "key")
+    rows = [bytes(r.x) for r in texts.limit(size).select(packed("text").alias("x")).collect()]
     return np.frombuffer(b"".join(rows), np.float16).reshape(-1, FEATURES + SURFACE).astype(np.float32)
 
 
-def fit_quality(good: DataFrame, unlabelled: DataFrame, prior: float, key: str = "doc_id", text: str = "text",
-                positives: int = 3000, unlabelled_rows: int = 6000, steps: int = 600) -> QualityModel:
-    """Minimise the non-negative risk over bounded samples of both sets.
+def fit_quality(docs: DataFrame, good: DataFrame, prior: float, key: str = "doc_id", text: str = "text",
+                positives: int = 2000, unlabelled: int = 4000, steps: int = 400) -> QualityModel:
+    """Minimise the non-negative risk over bounded samples of good and of all documents.
 
-    ``prior`` is the share of good documents among the unlabelled. Without positives or unlabelled texts every
-    document scores the prior.
+    ``good`` holds the keys of documents known to be good; all of ``docs`` are the unlabelled set, ``prior`` being
+    the share of good ones among them. Without positives or documents, every text scores the prior.
     """
     prior = float(np.clip(prior, 0.01, 0.99))
-    p, u = _sample(good, key, text, positives), _sample(unlabelled, key, text, unlabelled_rows)
+    p, u = _sample(docs, good, key, text, positives), _sample(docs, docs, key, text, unlabelled)
     weights, bias = np.zeros(FEATURES + SURFACE, np.float32), float(np.log(prior / (1 - prior)))
     if not len(p) or not len(u):
         return QualityModel(weights, bias, prior)
@@ -118,7 +118,6 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = remainder("doc_id", 4) == 2
     known = labels.where(~held_out & F.col("quality").isNotNull()).select("doc_id", "quality")
     prior = known.agg(F.avg(F.col("quality").cast("double"))).first()[0]
-    good = docs.join(known.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
-    model = fit_quality(good, docs.where(~held_out), 0.5 if prior is None else prior)
+    model = fit_quality(docs.where(~held_out), known.where("quality = 1"), 0.5 if prior is None else prior)
     scored = docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
