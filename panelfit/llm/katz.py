@@ -69,9 +69,9 @@ class Katz:
 
 def _sequence(texts: pd.Series, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all tokens, an end after each text, and how many tokens each text has."""
-    parts = [[*(x or "").encode("utf-8", "replace").lower().split(), END] for x in texts]
+    parts = [hashes.of([*(x or "").encode("utf-8", "replace").lower().split(), END]) for x in texts]
     sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-    return np.concatenate([hashes.of(p) for p in parts]) if parts else np.zeros(0, np.uint64), sizes
+    return np.concatenate(parts) if parts else np.zeros(0, np.uint64), sizes
 
 
 def _summed(keys: np.ndarray, name: str) -> pd.DataFrame:
@@ -156,7 +156,7 @@ def score_texts(docs: DataFrame, model: Katz, words: DataFrame, key: str = "doc_
         single, size = np.log10(m.chance(m.word_counts)), len(m.words)
         plain = np.log10((m.word_counts + 0.1) / room)
         weight, pair_scores = np.log10(m.backoff), np.log10(m.pair_chances)
-        for batch in batches:
+        for batch in (some[at : at + 500] for some in batches for at in range(0, len(some), 500)):
             sequence, sizes = _sequence(batch["text"], hashes)
             after = _places(m.words, sequence)
             before = _contexts(after, sizes, end)
@@ -167,7 +167,7 @@ def score_texts(docs: DataFrame, model: Katz, words: DataFrame, key: str = "doc_
             doc = np.repeat(np.arange(len(sizes)), sizes)
             total = lambda x: np.bincount(doc, x, len(sizes))
             # One row holds what is settled here; each other word is looked up in the table of all words.
-            yield pd.DataFrame({"id": batch["id"], "word": sequence[np.cumsum(sizes) - sizes].view(np.int64), "rare": False, "tokens": sizes,
+            yield pd.DataFrame({"id": batch["id"].to_numpy(), "word": sequence[np.cumsum(sizes) - sizes].view(np.int64), "rare": False, "tokens": sizes,
                                 "known": total(common).astype(np.int64), "score": total(score),
                                 "base": total(np.where(common, plain[after] if size else 0.0, 0.0))})
             rare = np.flatnonzero(~common)
