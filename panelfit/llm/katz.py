@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelfit.llm.text import WordHashes, read, remainder
+from panelfit.llm.text import WordHashes, read, remainder, slices
 from panelfit.session import materialize
 
 #: Counts above this are taken as they are.
@@ -156,7 +156,7 @@ def score_texts(docs: DataFrame, model: Katz, words: DataFrame, key: str = "doc_
         single, size = np.log10(m.chance(m.word_counts)), len(m.words)
         plain = np.log10((m.word_counts + 0.1) / room)
         weight, pair_scores = np.log10(m.backoff), np.log10(m.pair_chances)
-        for batch in (some[at : at + 500] for some in batches for at in range(0, len(some), 500)):
+        for batch in slices(batches):
             sequence, sizes = _sequence(batch["text"], hashes)
             after = _places(m.words, sequence)
             before = _contexts(after, sizes, end)

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelfit.llm.text import read
+from panelfit.llm.text import read, slices
 from panelfit.session import materialize
 
 VARIABLE = "<*>"
@@ -43,7 +43,7 @@ def _leaves(depth: int):
     """For each line: its leaf, its words, and the longest line of its document."""
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for id_, text in zip(batch["id"], batch["text"]):
                 lines = text.split("\n")

@@ -83,6 +83,13 @@ def _letters() -> np.ndarray:
     return _LETTERS[0]
 
 
+def slices(batches: Iterable, size: int = 500):
+    """Cut data frames into smaller ones, so that what a task derives from them stays small."""
+    for batch in batches:
+        for at in range(0, len(batch), size):
+            yield batch[at : at + size]
+
+
 def in_blocks(rows: Iterable, size: int = 256):
     """Cut a sequence into lists of at most ``size``, so that dense features never exist for a whole batch."""
     rows = list(rows)
