@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelfit.columns import NATURAL_KEY, VERSION_COLUMN
-from panelfit.session import materialize
-from panelfit.sources.sinks import write_parquet
 
 
 def latest_version(
@@ -90,12 +88,10 @@ def merge_versions(
 
 
 class VersionedTable:
-    """A current-version table stored as Parquet, partitioned by period.
+    """A table of all published versions, stored as Parquet by period, that reads as the current ones.
 
-    Merges rewrite only the period partitions that incoming rows touch
-    (dynamic partition overwrite), so the cost of a merge follows the size
-    of the batch, not of the table. Partition values are months, so the list
-    of touched partitions is bounded by the calendar.
+    Merges only append, so their cost follows the size of the batch; readers pick the newest version of each key.
+    ``compact`` writes the current versions to a new folder once old ones have piled up.
     """
 
     def __init__(
@@ -115,50 +111,23 @@ class VersionedTable:
         self.partition = partition
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.fieldNames())
-
-    MARKER = "_current_version_table"
-
-    def _fs_path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
-    def exists(self) -> bool:
-        fs, path = self._fs_path(self.path)
-        return fs.exists(path)
-
-    def create(self, rows: DataFrame) -> None:
-        """Write the initial table (the current version per key of ``rows``) and mark it as ours."""
-        current = latest_version(rows.select(*self.schema.fieldNames()), self.key, self.version)
-        write_parquet(current.select(*self.schema.fieldNames()), self.path, partition_by=[self.partition])
-        fs, marker = self._fs_path(f"{self.path}/{self.MARKER}")
-        fs.create(marker, False).close()
+        """The current version of every key over all batches written so far."""
+        names = self.schema.fieldNames()
+        return latest_version(self.spark.read.schema(self.schema).parquet(self.path), self.key, self.version).select(*names)
 
     def merge(self, incoming: DataFrame) -> None:
-        """Upsert ``incoming`` by key; older or equal incoming versions change nothing.
+        """Append the current version per key of ``incoming``; which one counts is decided on reading.
 
-        Merging rewrites partitions, so it only runs on a table this class
-        created (it carries a marker file that readers ignore).
+        Nothing stored is ever rewritten. A stop during a merge leaves the earlier batches as they were, and a batch
+        that is written again after a restart only repeats versions that are there already.
         """
-        names = self.schema.fieldNames()
-        if not self.exists():
-            self.create(incoming)
-            return
-        fs, marker = self._fs_path(f"{self.path}/{self.MARKER}")
-        if not fs.exists(marker):
-            raise ValueError(f"{self.path} was not created as a current-version table; refusing to rewrite it")
-        batch = latest_version(incoming.select(*names), self.key, self.version)
-        touched = [row[0] for row in incoming.select(self.partition).distinct().collect()]
-        if not touched:
-            return
-        current = self.read().where(F.col(self.partition).isin(touched))
-        # checkpoint: the rewrite below must not read the partitions it replaces
-        merged = materialize(merge_versions(current, batch, self.key, self.version).select(*names))
-        (
-            merged.hint("rebalance", self.partition)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.partition)
-            .parquet(self.path)
-        )
+        batch = latest_version(incoming.select(*self.schema.fieldNames()), self.key, self.version)
+        batch.write.mode("append").partitionBy(self.partition).parquet(self.path)
+
+    create = merge
+
+    def compact(self, path: str) -> VersionedTable:
+        """Write the current versions alone to a new folder, and return the table there."""
+        compacted = VersionedTable(self.spark, path, self.schema, self.key, self.version, self.partition)
+        compacted.merge(self.read())
+        return compacted

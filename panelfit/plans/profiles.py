@@ -75,8 +75,9 @@ def price_index(current: DataFrame, group: str, value: str = SALE_PRICE, weight:
 def metro_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales-weighted median-price index per metro area of the current neighborhood panel."""
     metro = "parent_metro_region_metro_code"
-    current = current_panel(spark, data_dir, "neighborhood", [SALE_PRICE, "homes_sold", metro])
-    index = price_index(current, metro)
+    current = current_panel(spark, data_dir, "neighborhood", [SALE_PRICE, "homes_sold", "property_type_id", metro])
+    # The all-residential rows already hold the sales of every property type.
+    index = price_index(current.where("property_type_id = -1"), metro)
     return index.select(
         F.col(metro).alias("metro_code"), "period_begin", "regions", "homes_sold", "price_index", "price_index_yoy"
     )
@@ -90,7 +91,7 @@ monthly AS (
          sum(median_sale_price * homes_sold) / sum(homes_sold) AS price_index
   FROM cur
   WHERE isfinite(median_sale_price) AND median_sale_price > 0 AND homes_sold > 0
-    AND parent_metro_region_metro_code IS NOT NULL
+    AND parent_metro_region_metro_code IS NOT NULL AND property_type_id = -1
   GROUP BY parent_metro_region_metro_code, period_begin)
 SELECT m.metro_code, m.period_begin, m.regions, m.homes_sold, m.price_index,
        m.price_index / p.price_index - 1.0 AS price_index_yoy

@@ -7,7 +7,7 @@ import os
 
 import numpy as np
 
-from conftest import data_root
+from support import data_root
 from panelfit.operators.profile import approx_label_quantiles, label_skew_summary, missing_value_profile
 from panelfit.plans import profiles
 

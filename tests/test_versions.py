@@ -93,14 +93,12 @@ def test_versioned_table_merges_touched_partitions(spark, scratch_dir):
     assert got == want
 
 
-def test_versioned_table_refuses_foreign_table(spark, scratch_dir):
+def test_versioned_table_keeps_null_periods_and_survives_replays(spark, scratch_dir):
     feed = _feed(spark)
-    path = f"{scratch_dir}/foreign"
-    feed.write.partitionBy("period_begin").parquet(path)
-    table = VersionedTable(spark, path, feed.schema)
-    try:
-        table.merge(feed)
-    except ValueError as error:
-        assert "refusing" in str(error)
-    else:
-        raise AssertionError("merge rewrote a table it did not create")
+    undated = feed.where("table_id = 2").withColumn("period_begin", F.lit(None).cast("date"))
+    table = VersionedTable(spark, f"{scratch_dir}/replayed", feed.schema)
+    table.merge(undated)
+    table.merge(undated.withColumn("table_id", F.lit(77).cast(feed.schema["table_id"].dataType)))
+    table.merge(undated)  # as after a stop between writing a batch and noting it
+    assert sorted(r.table_id for r in table.read().collect()) == [2, 77]
+    assert table.compact(f"{scratch_dir}/compacted").read().count() == 2
