@@ -174,7 +174,7 @@ def _searched(windows, text: Column, shard_words: int) -> Column:
 
 
 def find_passages(docs: DataFrame, tests: DataFrame, text: str = "text", item: str = "item_id",
-                  item_text: str = "text", window: int = WINDOW, shard_words: int = 1_000_000,
+                  item_text: str = "text", window: int = WINDOW, shard_words: int = 250_000,
                   block_bytes: int = 32_000_000) -> DataFrame:
     """Add a column ``found`` to documents: words in all, merged spans of words inside test windows, items found.
 
