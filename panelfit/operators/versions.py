@@ -110,10 +110,14 @@ class VersionedTable:
         self.version = version
         self.partition = partition
 
+    MERGED_AT = "_merged_at"
+
     def read(self) -> DataFrame:
-        """The current version of every key over all batches written so far."""
-        names = self.schema.fieldNames()
-        return latest_version(self.spark.read.schema(self.schema).parquet(self.path), self.key, self.version).select(*names)
+        """The current version of every key over all batches written so far; of equal versions, the first to arrive."""
+        stored = T.StructType([*self.schema.fields, T.StructField(self.MERGED_AT, T.LongType())])
+        rows = self.spark.read.schema(stored).parquet(self.path)
+        latest = latest_version(rows, self.key, self.version, tiebreak=-F.col(self.MERGED_AT))
+        return latest.select(*self.schema.fieldNames())
 
     def merge(self, incoming: DataFrame) -> None:
         """Append the current version per key of ``incoming``; which one counts is decided on reading.
@@ -122,6 +126,7 @@ class VersionedTable:
         that is written again after a restart only repeats versions that are there already.
         """
         batch = latest_version(incoming.select(*self.schema.fieldNames()), self.key, self.version)
+        batch = batch.withColumn(self.MERGED_AT, F.unix_micros(F.current_timestamp()))
         batch.write.mode("append").partitionBy(self.partition).parquet(self.path)
 
     create = merge
