@@ -12,69 +12,109 @@ beside many different ones.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import regex
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelfit.llm.text import read, slices
+from panelfit.llm.text import WordHashes, read, slices
 from panelfit.session import materialize
 
 VARIABLE = "<*>"
 #: Words with a digit vary from the start: dates, counts, prices, addresses.
-WITH_DIGIT = regex.compile(r"\S*\d\S*")
+DIGIT = re.compile(r"\d")
 
 
 def _number(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) - (1 << 63)
 
 
-def parsed(line: str, depth: int) -> tuple[int, str] | None:
-    """Leaf number and words of a line, digits made variable; None for a line without a word."""
-    words = WITH_DIGIT.sub(VARIABLE, line).split()
-    return (_number(" ".join([str(len(words)), *words[:depth]])), " ".join(words)) if words else None
+def general(words: list[str]) -> list[str]:
+    """Words with those that hold a digit made variable."""
+    return [VARIABLE if DIGIT.search(x) else x for x in words]
+
+
+def leaf_of(words: list[str], depth: int) -> int:
+    """Number of the leaf that a line reaches by its number of words and its leading ones."""
+    return _number(" ".join([str(len(words)), *general(words[:depth])]))
+
+
+def _host(lines: list[str]) -> int:
+    return _number(max(lines, key=lambda x: (len(x), x)))
 
 
 def _leaves(depth: int):
-    """For each line: its leaf, its words, and the longest line of its document."""
+    """Which leaves each document reaches; it is known by its longest line."""
+
+    def reach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in slices(batches):
+            found = set()
+            for text in batch["text"]:
+                lines = text.split("\n")
+                host = _host(lines)
+                found.update((leaf_of(words, depth), host) for words in map(str.split, lines) if words)
+            yield pd.DataFrame(list(found), columns=["leaf", "host"], dtype="int64")
+
+    return reach
+
+
+def _lines(depth: int):
+    """For each line with a word: its place, its document's longest line, its leaf, and its general words."""
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in slices(batches):
             rows = []
             for id_, text in zip(batch["id"], batch["text"]):
                 lines = text.split("\n")
-                host = _number(max(lines, key=lambda x: (len(x), x)))
+                host = _host(lines)
                 for at, line in enumerate(lines):
-                    if found := parsed(line, depth):
-                        rows.append((id_, at, host, found[0], _number(found[1]), found[1]))
+                    if words := line.split():
+                        form = " ".join(general(words) if DIGIT.search(line) else words)
+                        rows.append((id_, at, host, leaf_of(words, depth), _number(form), form))
             yield pd.DataFrame(rows, columns=["id", "at", "host", "leaf", "line", "words"])
 
     return parse
 
 
+class Leaf:
+    """Templates of one leaf: rows of word hashes, all of one length, with variable positions marked."""
+
+    def __init__(self, width: int):
+        self.names: list[int] = []
+        self.forms = np.zeros((8, width), np.int64)
+
+    def template(self, name: int, words: np.ndarray, agreement: float, variable: int) -> int:
+        """Name of the template that agrees best with a line, the earliest of equals; a new one if none agrees enough."""
+        n = len(self.names)
+        shares = (self.forms[:n] == words).mean(1)
+        best = int(shares.argmax()) if n else 0
+        if n and shares[best] >= agreement:
+            self.forms[best][self.forms[best] != words] = variable
+            return self.names[best]
+        if n == len(self.forms):
+            self.forms = np.concatenate([self.forms, np.zeros_like(self.forms)])
+        self.forms[n] = words
+        self.names.append(name)
+        return name
+
+
 def _templates(agreement: float):
     """Group the distinct lines of each leaf: a line joins the template it agrees with best, or starts one."""
 
     def group(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        leaf, known = None, []
+        at, leaf, hashes = None, None, WordHashes()
+        variable = hashes.of([VARIABLE.encode()]).view(np.int64)[0]
         for batch in batches:
             out = []
-            for at, line, text in zip(batch["leaf"], batch["line"], batch["words"]):
-                if at != leaf:
-                    leaf, known = at, []
-                words = np.array(text.split(), object)
-                best = max(((float(np.mean(words == t)), -k) for k, (_, t) in enumerate(known)), default=(0.0, 0))
-                if best[0] >= agreement:
-                    name, template = known[-best[1]]
-                    template[words != template] = VARIABLE
-                else:
-                    name = line
-                    known.append((name, words))
-                out.append((line, name))
+            for here, line, text in zip(batch["leaf"], batch["line"], batch["words"]):
+                words = hashes.of(text.encode("utf-8", "replace").split(b" ")).view(np.int64)
+                if here != at:
+                    at, leaf = here, Leaf(len(words))
+                out.append((line, leaf.template(line, words, agreement, variable)))
             yield pd.DataFrame(out, columns=["line", "template"])
 
     return group
@@ -89,10 +129,11 @@ def recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", mi
     """
     rows = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(F.col(key).alias("id"), F.col(text).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    lines = rows.mapInPandas(_leaves(depth), f"id {kind}, at int, host long, leaf long, line long, words string")
     # Most leaves hold the lines of a single document; what follows needs only the others.
-    shared = lines.select("leaf", "host").distinct().groupBy("leaf").count().where(F.col("count") >= min_hosts)
-    lines = materialize(lines.join(shared.select("leaf"), "leaf", "left_semi"))
+    reached = rows.select("text").mapInPandas(_leaves(depth), "leaf long, host long").distinct()
+    shared = materialize(reached.groupBy("leaf").count().where(F.col("count") >= min_hosts).select("leaf"))
+    lines = rows.mapInPandas(_lines(depth), f"id {kind}, at int, host long, leaf long, line long, words string")
+    lines = materialize(lines.join(shared, "leaf", "left_semi"))
     distinct = lines.groupBy("leaf", "line").agg(F.min("words").alias("words"))
     grouped = distinct.repartition("leaf").sortWithinPartitions("leaf", "words")
     names = materialize(grouped.mapInPandas(_templates(agreement), "line long, template long"))
