@@ -105,11 +105,14 @@ def fit_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text",
     """
     rank = Window.partitionBy("label").orderBy(F.xxhash64("key"), "key")
     usable = labelled.where(F.col(label).isNotNull() & F.col(text).rlike(r"\p{L}"))
-    chosen = (usable.select(F.col(key).alias("key"), F.col(label).alias("label")).distinct()
-              .withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= per_language))
+    keys = usable.select(F.col(key).alias("key"), F.col(label).alias("label"))
+    # Only a few times the wanted number of keys are ranked, however frequent a language is.
+    share = keys.groupBy("label").agg((F.lit(4.0 * per_language) / F.count("*")).alias("share"))
+    drawn = keys.join(F.broadcast(share), "label").where(F.pmod(F.xxhash64("key", F.lit("draw")), F.lit(1 << 20)) < F.col("share") * (1 << 20))
+    chosen = drawn.distinct().withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= per_language)
     texts = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).alias("label"))
     features = F.pandas_udf(_training_rows, "binary")
-    sample = texts.join(F.broadcast(chosen.drop("rank")), ["key", "label"]).where("text IS NOT NULL")
+    sample = texts.join(F.broadcast(chosen.select("key", "label")), ["key", "label"]).where("text IS NOT NULL")
     rows = sample.select("label", features("text").alias("x")).toPandas()
     languages = sorted(rows["label"].unique())
     code = codewords(len(languages))

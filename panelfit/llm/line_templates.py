@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfit.llm.text import WordHashes, read, slices
@@ -81,45 +81,74 @@ def _lines(depth: int):
 
 
 class Leaf:
-    """Templates of one leaf: rows of word hashes, all of one length, with variable positions marked."""
+    """Templates of lines of one length, as rows of word hashes in which variable positions are marked."""
 
     def __init__(self, width: int):
-        self.names: list[int] = []
+        self.lines: list[tuple[int, int]] = []  # each line and the place of its template
+        self.firsts: list[tuple[int, list[str]]] = []  # each template's name and the words of its first line
         self.forms = np.zeros((8, width), np.int64)
 
-    def template(self, name: int, words: np.ndarray, agreement: float, variable: int) -> int:
-        """Name of the template that agrees best with a line, the earliest of equals; a new one if none agrees enough."""
-        n = len(self.names)
-        shares = (self.forms[:n] == words).mean(1)
+    def add(self, line: int, words: list[str], hashes: np.ndarray, agreement: float, variable: int) -> None:
+        """A line joins the template that it agrees with best, the earliest of equals, or starts one."""
+        n = len(self.firsts)
+        shares = (self.forms[:n] == hashes).mean(1)
         best = int(shares.argmax()) if n else 0
         if n and shares[best] >= agreement:
-            self.forms[best][self.forms[best] != words] = variable
-            return self.names[best]
-        if n == len(self.forms):
-            self.forms = np.concatenate([self.forms, np.zeros_like(self.forms)])
-        self.forms[n] = words
-        self.names.append(name)
-        return name
+            self.forms[best][self.forms[best] != hashes] = variable
+        else:
+            if n == len(self.forms):
+                self.forms = np.concatenate([self.forms, np.zeros_like(self.forms)])
+            best, self.forms[n] = n, hashes
+            self.firsts.append((line, words))
+        self.lines.append((line, best))
+
+    def rows(self, leaf: int, variable: int) -> pd.DataFrame:
+        """Each line with the name and the words of its template."""
+        texts = [" ".join(VARIABLE if h == variable else w for w, h in zip(words, form.tolist()))
+                 for (_, words), form in zip(self.firsts, self.forms)]
+        rows = [(leaf, line, self.firsts[k][0], texts[k]) for line, k in self.lines]
+        return pd.DataFrame(rows, columns=["leaf", "line", "template", "words"])
 
 
 def _templates(agreement: float):
-    """Group the distinct lines of each leaf: a line joins the template it agrees with best, or starts one."""
+    """Group the lines of each leaf, or of each share of one; they must arrive together."""
 
     def group(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         at, leaf, hashes = None, None, WordHashes()
-        variable = hashes.of([VARIABLE.encode()]).view(np.int64)[0]
+        variable = int(hashes.of([VARIABLE.encode()]).view(np.int64)[0])
         for batch in batches:
-            out = []
-            for here, line, text in zip(batch["leaf"], batch["line"], batch["words"]):
-                words = hashes.of(text.encode("utf-8", "replace").split(b" ")).view(np.int64)
-                if here != at:
-                    at, leaf = here, Leaf(len(words))
-                out.append((line, leaf.template(line, words, agreement, variable)))
-            yield pd.DataFrame(out, columns=["line", "template"])
+            for number, share, line, text in zip(batch["leaf"], batch["share"], batch["line"], batch["words"]):
+                words = text.split(" ")
+                if (number, share) != at:
+                    if leaf:
+                        yield leaf.rows(at[0], variable)
+                    at, leaf = (number, share), Leaf(len(words))
+                leaf.add(line, words, hashes.of([w.encode("utf-8", "replace") for w in words]).view(np.int64), agreement, variable)
+        if leaf:
+            yield leaf.rows(at[0], variable)
 
     return group
 
 
+def _grouped(lines: DataFrame, share: Column, agreement: float) -> DataFrame:
+    """Lines of each leaf and share with their template."""
+    dealt = lines.select("leaf", share.alias("share"), "line", "words").repartition("leaf", "share")
+    return dealt.sortWithinPartitions("leaf", "share", "words", "line").mapInPandas(
+        _templates(agreement), "leaf long, line long, template long, words string")
+
+
+def line_templates(lines: DataFrame, agreement: float = 0.8, shares: int = 64) -> DataFrame:
+    """Template of each distinct line, as ``line`` and ``template``, from rows of ``leaf``, ``line`` and ``words``.
+
+    The lines of a leaf are first grouped in ``shares`` parts, side by side; only the templates found there are
+    grouped once more as a whole. So a leaf with very many variants of a line is not the work of one task.
+    """
+    parts = materialize(_grouped(lines, F.pmod("line", F.lit(shares)), agreement))
+    found = parts.select("leaf", F.col("template").alias("line"), "words").distinct()
+    whole = _grouped(found, F.lit(0), agreement).select(F.col("line").alias("part"), F.col("template").alias("whole"))
+    return parts.join(whole, F.col("template") == F.col("part")).select("line", F.col("whole").alias("template"))
+
+
 def recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_hosts: int = 10,
                     spread: float = 0.5, depth: int = 3, agreement: float = 0.8) -> DataFrame:
     """Positions of the recurring lines of each document, as ``id`` and ``recurring`` (an array).
@@ -135,8 +164,7 @@ def recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", mi
     lines = rows.mapInPandas(_lines(depth), f"id {kind}, at int, host long, leaf long, line long, words string")
     lines = materialize(lines.join(shared, "leaf", "left_semi"))
     distinct = lines.groupBy("leaf", "line").agg(F.min("words").alias("words"))
-    grouped = distinct.repartition("leaf").sortWithinPartitions("leaf", "words")
-    names = materialize(grouped.mapInPandas(_templates(agreement), "line long, template long"))
+    names = materialize(line_templates(distinct, agreement))
     named = lines.select("id", "at", "host", "line").join(names, "line")
     counts = named.groupBy("template", "host").count().groupBy("template").agg(F.count("*").alias("hosts"), F.sum("count").alias("n"))
     furniture = counts.where((F.col("hosts") >= min_hosts) & (F.col("hosts") >= spread * F.col("n")))

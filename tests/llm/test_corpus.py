@@ -132,6 +132,13 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert all(out[i].text == text and out[i].dropped_lines == 0 for i, text in rows[30:])
 
 
+def test_lines_with_varying_words_share_a_template(spark):
+    lines = [f"Written for the evening paper by {a} {b} in town" for a in WORDS for b in WORDS[:9]]
+    rows = [(i, f"{prose(i, 30)}.\n{line}") for i, line in enumerate(lines)]
+    out = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in out} == {i: text.split("\n")[0] for i, text in rows}
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = np.random.default_rng(0)
     prints = rng.integers(0, 2**63, 40, dtype=np.uint64)
