@@ -63,6 +63,12 @@ LEVEL_TABLES = {
     "neighborhood": "neighborhood_market",
 }
 
+# The columns that every level has, in the order of the unified panel.
+SHARED_COLUMNS = (
+    *NATURAL_KEY, "period_end", "region_type", "region_type_id", "region", "state", "state_code", "property_type",
+    *METRIC_COLUMNS, VERSION_COLUMN,
+)
+
 
 def _metric_fields() -> list[T.StructField]:
     return [

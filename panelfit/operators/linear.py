@@ -79,20 +79,25 @@ def merge_all(parts: Iterable[Moments]) -> Moments:
     return total
 
 
-def moments(df: DataFrame, features: Sequence[str], label: str, by: str | None = None) -> dict:
+def moments(
+    df: DataFrame, features: Sequence[str], label: str, by: str | None = None, shift: Sequence[float] | None = None
+) -> dict:
     """Sufficient statistics of (features, label), overall (key None) or per value of ``by``.
 
     Rows must be complete (no NULL). Two passes: the column means, used as a
     shift, then one aggregation of the shifted values and their pairwise
     products packed in a single vector and summed by MLlib's ``Summarizer``
     (one aggregate with a dense buffer, map-side combined). Shifting by the
-    mean keeps the co-moments free of cancellation.
+    mean keeps the co-moments free of cancellation. Columns that lie around a
+    known ``shift`` need no first pass.
     """
     cols = list(features) + [label]
     d = len(cols)
     values = [F.col(c).cast("double") for c in cols]
-    means = df.agg(*[F.avg(v).alias(f"m{i}") for i, v in enumerate(values)]).first()
-    shift = np.array([means[f"m{i}"] if means[f"m{i}"] is not None else 0.0 for i in range(d)], dtype=float)
+    if shift is None:
+        means = df.agg(*[F.avg(v).alias(f"m{i}") for i, v in enumerate(values)]).first()
+        shift = [means[f"m{i}"] if means[f"m{i}"] is not None else 0.0 for i in range(d)]
+    shift = np.asarray(shift, dtype=float)
     shifted = [v - F.lit(float(c)) for v, c in zip(values, shift)]
     upper = [(i, j) for i in range(d) for j in range(i, d)]
     terms = shifted + [shifted[i] * shifted[j] for i, j in upper]
@@ -166,6 +171,10 @@ def _objective(A: np.ndarray, r: np.ndarray, gamma: float, b: np.ndarray) -> flo
     return float(0.5 * b @ A @ b - b @ r + gamma * np.abs(b).sum())
 
 
+# Greatest violation of the optimality conditions, in units of standardised features.
+OPTIMALITY_TOLERANCE = 1e-8
+
+
 def _lasso_quadratic(A: np.ndarray, r: np.ndarray, gamma: float) -> np.ndarray:
     """Minimiser of 1/2 b'Ab - b'r + gamma |b|_1 for a small positive semidefinite A.
 
@@ -218,7 +227,12 @@ def _lasso_quadratic(A: np.ndarray, r: np.ndarray, gamma: float) -> np.ndarray:
         zero = np.where(b == 0)[0]
         if zero.size == 0 or np.abs(grad[zero]).max() <= gamma + tol:
             break
-    return _soft_threshold_descent(A, r, gamma, b, sweeps=50)
+    b = _soft_threshold_descent(A, r, gamma, b, sweeps=50)
+    slope = r - A @ b
+    off = np.where(b == 0, np.maximum(np.abs(slope) - gamma, 0.0), np.abs(slope - gamma * np.sign(b)))
+    if off.max() > OPTIMALITY_TOLERANCE:
+        raise ArithmeticError(f"the elastic net did not converge: {off.max():.2g} off its optimum")
+    return b
 
 
 def fit_linear(

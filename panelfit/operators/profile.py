@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,3 +95,28 @@ def approx_label_quantiles(
     return per_level.select(
         "level", F.explode(F.arrays_zip(probs.alias("p"), F.col("values").alias("value"))).alias("pv")
     ).select("level", F.col("pv.p").alias("p"), F.col("pv.value").alias("value"))
+
+
+# Width of a price class of the weighted median, on the logarithmic scale.
+CLASS_WIDTH = 0.02
+
+
+def weighted_median(rows: DataFrame, by: Sequence[str], value: str, weight: str) -> DataFrame:
+    """Per group, the lowest ``value`` such that rows up to it hold at least half of the weight.
+
+    Values and weights have to be positive. A first pass weighs classes of values and finds the one with the median;
+    only the values of that class are then put in order. So no task has to sort a whole group.
+    """
+    by = list(by)
+    classed = rows.select(*by, value, weight, F.floor(F.log(value) / CLASS_WIDTH).alias("_class"))
+    group = Window.partitionBy(*by)
+    weights = classed.groupBy(*by, "_class").agg(F.sum(weight).alias("_weight"))
+    weights = weights.withColumn("_total", F.sum("_weight").over(group)).withColumn(
+        "_below", F.sum("_weight").over(group.orderBy("_class")) - F.col("_weight")
+    )
+    middle = (2 * F.col("_below") < F.col("_total")) & (2 * (F.col("_below") + F.col("_weight")) >= F.col("_total"))
+    middle = weights.where(middle).drop("_weight")
+    values = classed.join(middle, [*by, "_class"]).groupBy(*by, "_below", "_total", value).agg(F.sum(weight).alias("_weight"))
+    upto = F.col("_below") + F.sum("_weight").over(group.orderBy(value))
+    reached = values.withColumn("_upto", upto).where(2 * F.col("_upto") >= F.col("_total"))
+    return reached.groupBy(*by).agg(F.min(value).alias(value))

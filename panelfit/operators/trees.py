@@ -12,8 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import MinMaxScaler, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -69,10 +69,23 @@ def regression_pipeline(
     return Pipeline(stages=[*prep.getStages(), model])
 
 
-def importance_rows(model, names: Sequence[str]) -> list[tuple[str, int, float]]:
-    """(feature, 1-based position, importance) from MLlib's normalised impurity importances."""
-    values = model.featureImportances.toArray()
-    return [(name, i + 1, float(values[i]) if i < len(values) else 0.0) for i, name in enumerate(names)]
+def importance_rows(shares: Sequence[float], names: Sequence[str]) -> list[tuple[str, int, float]]:
+    """(feature, 1-based position, importance); features beyond the last used one have no share."""
+    return [(name, i + 1, float(shares[i]) if i < len(shares) else 0.0) for i, name in enumerate(names)]
+
+
+def forest_gain_shares(model: RandomForestRegressionModel, folder: str) -> list[float]:
+    """Each feature's share of the variance reduction of all trees together, weighted by rows.
+
+    ``featureImportances`` of a forest weighs every tree alike, however little it explains. The gains of the single
+    splits stand only in a saved model, so the model is saved in the new folder ``folder`` and read from there.
+    """
+    model.save(folder)
+    nodes = SparkSession.active().read.parquet(f"{folder}/data").select("nodeData.*").where("leftChild >= 0")
+    gain = F.sum(F.col("gain") * F.col("impurityStats")[0]).alias("gain")
+    gains = dict(nodes.groupBy("split.featureIndex").agg(gain).collect())
+    total = sum(gains.values())
+    return [gains.get(i, 0.0) / total if total > 0 else 0.0 for i in range(model.numFeatures)]
 
 
 def _staged_columns(model: GBTRegressionModel, df: DataFrame, features_col: str) -> tuple[DataFrame, list]:
@@ -98,41 +111,3 @@ def staged_rmse(model: GBTRegressionModel, df: DataFrame, features_col: str, lab
     y = F.col(label)
     row = scored.agg(*[F.avg((p - y) * (p - y)).alias(f"m{i}") for i, p in enumerate(staged)]).first()
     return [float(row[f"m{i}"]) ** 0.5 for i in range(len(staged))]
-
-
-def boosting_gain_shares(
-    model: GBTRegressionModel, train: DataFrame, features_col: str, label: str = "label"
-) -> list[float]:
-    """Each feature's share of the total split gain over all trees of a squared-loss boosted model.
-
-    A tree's total gain (variance reduction weighted by rows, summed over its
-    splits) equals the squared error of its training target about the mean
-    minus the squared error left in its leaves; its per-tree normalised
-    importances split that total between features. Tree t trains on y for
-    t = 0 and on the pseudo-residual 2 (y - F_{t-1}) afterwards, where F is
-    the staged ensemble prediction. One aggregation over the training rows
-    gives every tree's total.
-    """
-    scored, staged = _staged_columns(model, train, features_col)
-    y = F.col(label)
-    aggs = []
-    for t in range(len(model.trees)):
-        target = y if t == 0 else F.lit(2.0) * (y - staged[t - 1])
-        leaf = F.col(f"_tree{t}")
-        aggs += [
-            F.var_pop(target).alias(f"v{t}"),
-            F.count(F.lit(1)).alias(f"n{t}"),
-            F.sum((target - leaf) * (target - leaf)).alias(f"r{t}"),
-        ]
-    row = scored.agg(*aggs).first()
-    per_feature = None
-    grand_total = 0.0
-    for t, tree in enumerate(model.trees):
-        gain = max(float(row[f"v{t}"]) * float(row[f"n{t}"]) - float(row[f"r{t}"]), 0.0)
-        shares = tree.featureImportances.toArray()
-        contribution = shares * gain
-        per_feature = contribution if per_feature is None else per_feature + contribution
-        grand_total += gain
-    if per_feature is None or grand_total <= 0:
-        return [0.0] * model.numFeatures
-    return [float(v) for v in per_feature / per_feature.sum()]

@@ -11,7 +11,7 @@ times too large or 1000 times too small, before they reach training.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelfit.columns import ROW_KEY, SALE_PRICE
@@ -109,23 +109,29 @@ SELECT * FROM (
 OUTLIER_FACTOR = 20.0
 
 
-def price_outliers(current: DataFrame, value: str = SALE_PRICE, factor: float = OUTLIER_FACTOR) -> DataFrame:
-    """Rows whose price is more than ``factor`` times above or below the median of their own series.
+def with_series_median(current: DataFrame, value: str = SALE_PRICE) -> DataFrame:
+    """Add ``series_median``, the median of the series' usable prices; NULL where the row's own price is not usable.
 
-    The median is ``percentile_approx`` over the series' finite, positive
-    prices as a window aggregate; a series holds at most one current row per
-    month, so each window partition is bounded by the calendar (and small
-    enough for the sketch to be exact).
+    A series holds at most one current row per month, so each window
+    partition is bounded by the calendar (and small enough for the sketch
+    behind ``percentile_approx`` to be exact).
     """
-    price = F.col(value)
-    usable = finite(value) & (price > 0)
-    series = Window.partitionBy(*SERIES)
-    median = F.percentile_approx(F.when(usable, price), 0.5, 10000).over(series)
-    framed = current.withColumn("series_median", median).where(usable & F.col("series_median").isNotNull())
-    ratio = price / F.col("series_median")
-    flag = F.when(ratio > factor, F.lit("too_large")).when(ratio < 1.0 / factor, F.lit("too_small"))
-    return framed.select(
-        *ROW_KEY, "region", price.alias(value), "series_median", ratio.alias("ratio"), flag.alias("flag")
+    usable = finite(value) & (F.col(value) > 0)
+    median = F.percentile_approx(F.when(usable, F.col(value)), 0.5, 10000).over(Window.partitionBy(*SERIES))
+    return current.withColumn("series_median", F.when(usable, median))
+
+
+def outlier_flag(value: str = SALE_PRICE, factor: float = OUTLIER_FACTOR) -> Column:
+    """'too_large' or 'too_small' for a price more than ``factor`` times off its ``series_median``, else NULL."""
+    ratio = F.col(value) / F.col("series_median")
+    return F.when(ratio > factor, F.lit("too_large")).when(ratio < 1.0 / factor, F.lit("too_small"))
+
+
+def price_outliers(current: DataFrame, value: str = SALE_PRICE, factor: float = OUTLIER_FACTOR) -> DataFrame:
+    """Rows whose price is more than ``factor`` times above or below the median of their own series."""
+    return with_series_median(current, value).select(
+        *ROW_KEY, "region", value, "series_median", (F.col(value) / F.col("series_median")).alias("ratio"),
+        outlier_flag(value, factor).alias("flag"),
     ).where(F.col("flag").isNotNull())
 
 

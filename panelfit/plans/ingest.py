@@ -94,7 +94,6 @@ def _clean_column_sql(name: str, dtype: str) -> str:
         return (
             f"CASE WHEN {name} = 'NaN' THEN CAST('NaN' AS DOUBLE) "
             f"WHEN {name} = 'Infinity' THEN CAST('Infinity' AS DOUBLE) "
-            f"WHEN {name} = '-Infinity' THEN CAST('-Infinity' AS DOUBLE) "
             f"WHEN regexp_full_match({name}, {decimal}) THEN try_cast({name} AS DOUBLE) END AS {name}"
         )
     if dtype == "boolean":
@@ -136,7 +135,7 @@ def _quarantine_sql() -> str:
         if c in counts:
             valid = f"(regexp_full_match({c}, {integer}) AND try_cast({c} AS BIGINT) IS NOT NULL)"
         else:
-            valid = f"({c} IN ('NaN', 'Infinity', '-Infinity') OR regexp_full_match({c}, {decimal}))"
+            valid = f"({c} IN ('NaN', 'Infinity') OR regexp_full_match({c}, {decimal}))"
         checks.append(f"({c} IS NOT NULL AND {c} <> '' AND {c} <> 'NA' AND NOT {valid})")
     bad_key = "NOT coalesce(regexp_full_match(table_id, '-?[0-9]+') AND try_cast(table_id AS BIGINT) IS NOT NULL, false)"
     bad_date = (

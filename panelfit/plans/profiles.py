@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelfit.columns import SALE_PRICE
+from panelfit.columns import NATURAL_KEY, SALE_PRICE
 from panelfit.functions.labels import finite
 from panelfit.operators.profile import approx_label_quantiles as quantiles_of, label_skew_summary as skew_of
+from panelfit.plans.audits import OUTLIER_FACTOR, outlier_flag, with_prior_year, with_series_median
 from panelfit.plans.ingest import current_panel
-from panelfit.plans.sql_text import current_rows
+from panelfit.plans.sql_text import column_list, current_rows
 
 TYPED_LEVELS = ("state", "county", "neighborhood")
 
@@ -102,55 +103,39 @@ FROM monthly m LEFT JOIN monthly p
 
 
 TOP_K = 5
-SALTS = 16
-
-
-def top_k_per_group(df: DataFrame, group: list[str], order: list, k: int, salt_of, salts: int = SALTS) -> DataFrame:
-    """Exact top ``k`` rows per group under a total ``order``, in two phases.
-
-    Rows are first ranked inside (group, salt) sub-groups and only each
-    sub-group's top ``k`` survive; the final ranking runs on at most
-    ``k * salts`` candidates per group. A group holding a large share of all
-    rows is therefore sorted by ``salts`` tasks, never by one.
-    """
-    salted = df.withColumn("_salt", F.pmod(salt_of, F.lit(salts)))
-    local = Window.partitionBy(*group, "_salt").orderBy(*order)
-    candidates = salted.withColumn("_local", F.row_number().over(local)).where(F.col("_local") <= k)
-    final = Window.partitionBy(*group).orderBy(*order)
-    ranked = candidates.withColumn("rank", F.row_number().over(final)).where(F.col("rank") <= k)
-    return ranked.drop("_salt", "_local")
 
 
 def region_rank_by_price_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top five neighborhoods per state and month by 12-month growth of the all-residential sale price."""
-    from panelfit.plans.audits import with_prior_year
+    """Top five neighborhoods per state and month by 12-month growth of the all-residential sale price.
 
+    Prices far from their own series' median count as corrupt and take no part. Spark keeps only the first five rows
+    of each group in every task before it shuffles them, so a large state is no burden to one task.
+    """
     current = current_panel(spark, data_dir, "neighborhood", ["region", "state_code", SALE_PRICE])
-    rows = current.where((F.col("property_type_id") == -1) & ~F.col("is_seasonally_adjusted"))
-    rows = with_prior_year(rows, SALE_PRICE)
+    rows = with_series_median(current.where((F.col("property_type_id") == -1) & ~F.col("is_seasonally_adjusted")))
+    rows = with_prior_year(rows.where(outlier_flag().isNull() & F.col("series_median").isNotNull()), SALE_PRICE)
     prior = F.col(f"prior_{SALE_PRICE}")
     growing = rows.where(finite(SALE_PRICE) & (F.col(SALE_PRICE) > 0) & finite(prior) & (prior > 0))
     growing = growing.withColumn("growth", F.col(SALE_PRICE) / prior - F.lit(1.0))
-    ranked = top_k_per_group(
-        growing, ["state_code", "period_begin"], [F.desc("growth"), F.asc("table_id")], TOP_K, F.xxhash64("table_id")
-    )
-    return ranked.select(
-        "state_code", "period_begin", F.col("rank").cast("int").alias("rank"), "table_id", "region",
-        SALE_PRICE, f"prior_{SALE_PRICE}", "growth",
+    order = Window.partitionBy("state_code", "period_begin").orderBy(F.desc("growth"), F.asc("table_id"))
+    return growing.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TOP_K).select(
+        "state_code", "period_begin", "rank", "table_id", "region", SALE_PRICE, f"prior_{SALE_PRICE}", "growth"
     )
 
 
 PRICE_GROWTH_LEADERS_SQL = f"""
 WITH cur AS ({current_rows('neighborhood_market')}),
-series AS (SELECT * FROM cur WHERE property_type_id = -1 AND NOT is_seasonally_adjusted),
+medians AS (
+  SELECT *, quantile_disc(median_sale_price, 0.5) OVER (PARTITION BY table_id, period_duration) AS series_median
+  FROM cur WHERE property_type_id = -1 AND NOT is_seasonally_adjusted
+    AND isfinite(median_sale_price) AND median_sale_price > 0),
+series AS (SELECT * FROM medians WHERE median_sale_price / series_median BETWEEN 1.0 / {OUTLIER_FACTOR} AND {OUTLIER_FACTOR}),
 paired AS (
   SELECT c.state_code, c.period_begin, c.table_id, c.region, c.median_sale_price,
          p.median_sale_price AS prior_median_sale_price
   FROM series c JOIN series p
     ON p.table_id = c.table_id AND p.period_duration = c.period_duration
-   AND year(p.period_begin) * 12 + month(p.period_begin) = year(c.period_begin) * 12 + month(c.period_begin) - 12
-  WHERE isfinite(c.median_sale_price) AND c.median_sale_price > 0
-    AND isfinite(p.median_sale_price) AND p.median_sale_price > 0),
+   AND year(p.period_begin) * 12 + month(p.period_begin) = year(c.period_begin) * 12 + month(c.period_begin) - 12),
 ranked AS (
   SELECT *, median_sale_price / prior_median_sale_price - 1.0 AS growth,
          CAST(row_number() OVER (PARTITION BY state_code, period_begin
@@ -159,3 +144,45 @@ ranked AS (
 SELECT state_code, period_begin, rank, table_id, region, median_sale_price, prior_median_sale_price, growth
 FROM ranked WHERE rank <= {TOP_K}
 """
+
+
+# ---------------------------------------------------------------- growth per property type
+
+SINGLE_FAMILY = 6
+
+
+def county_price_growth_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """12-month sale-price growth per county and property type, beside that of single-family homes.
+
+    Growth comes from the two prices, not from the published change. Rows without a usable price in both months are
+    left out; corrupt prices are not.
+    """
+    current = current_panel(spark, data_dir, "county", ["region", "property_type", SALE_PRICE])
+    # One shuffle by region serves both windows; a region has one row per month and type.
+    rows = current.where(finite(SALE_PRICE) & (F.col(SALE_PRICE) > 0)).repartition("table_id")
+    rows = with_prior_year(rows, SALE_PRICE).where("prior_exists")
+    rows = rows.withColumn("growth", F.col(SALE_PRICE) / F.col(f"prior_{SALE_PRICE}") - 1)
+    same_month = Window.partitionBy("table_id", "period_begin", "period_duration", "is_seasonally_adjusted")
+    single_family = F.max(F.when(F.col("property_type_id") == SINGLE_FAMILY, F.col("growth"))).over(same_month)
+    return rows.select(
+        *NATURAL_KEY, "region", "property_type", F.col(SALE_PRICE).alias("price"),
+        F.col(f"prior_{SALE_PRICE}").alias("prior_price"), "growth",
+        (F.col("growth") - single_family).alias("growth_vs_single_family"),
+    )
+
+
+_SAME_MONTH_SQL = " AND ".join(
+    f"s.{c} = g.{c}" for c in ("table_id", "period_begin", "period_duration", "is_seasonally_adjusted")
+)
+
+PRICE_GROWTH_BY_TYPE_SQL = f"""
+WITH usable AS (SELECT * FROM ({current_rows('county_market')}) WHERE isfinite(median_sale_price) AND median_sale_price > 0),
+growths AS (
+  SELECT {column_list(NATURAL_KEY, 'c.')}, c.region, c.property_type, c.median_sale_price AS price,
+         p.median_sale_price AS prior_price, c.median_sale_price / p.median_sale_price - 1 AS growth
+  FROM usable c JOIN usable p
+    ON p.table_id = c.table_id AND p.period_duration = c.period_duration AND p.property_type_id = c.property_type_id
+   AND p.is_seasonally_adjusted = c.is_seasonally_adjusted AND p.period_begin = c.period_begin - INTERVAL 12 MONTH)
+SELECT g.*, g.growth - s.growth AS growth_vs_single_family
+FROM growths g LEFT JOIN growths s ON {_SAME_MONTH_SQL} AND s.property_type_id = {SINGLE_FAMILY}
+"""

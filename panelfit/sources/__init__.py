@@ -1,10 +1,20 @@
 """Readers and writers: declared-schema panel readers, CSV and Parquet sinks."""
 
 from panelfit.sources.market import read_csv, read_market, read_table, read_zip_text, table_path
-from panelfit.sources.sinks import prediction_folder, write_csv, write_parquet, write_predictions, write_report
+from panelfit.sources.sinks import (
+    current_edition,
+    prediction_folder,
+    publish_edition,
+    write_csv,
+    write_parquet,
+    write_predictions,
+    write_report,
+)
 
 __all__ = [
+    "current_edition",
     "prediction_folder",
+    "publish_edition",
     "read_csv",
     "read_market",
     "read_table",

@@ -3,48 +3,89 @@
 Panels are read with a declared schema rather than inference: inference costs
 an extra pass over the data, turns a numeric column into text on one stray
 'NA' and drops the leading zeros of postal codes. Parquet is the preferred
-format (column pruning and predicate pushdown reach the scan); headered CSV
-is read the same way.
+format (column pruning and predicate pushdown reach the scan). Where a folder
+holds no Parquet table of a name, the headered CSV export of that name is read
+instead, with its columns matched by name.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelfit.columns import LEVEL_TABLES, market_schema, text_schema
 
 
-def table_path(data_dir: str, table: str) -> str:
-    """Location of ``table`` inside a folder of Parquet tables."""
-    return f"{data_dir.rstrip('/')}/{table}.parquet"
+# How CSV exports are written and read: quotes are doubled, spaces kept, times in UTC.
+CSV_FORMAT = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timeZone": "UTC",
+}
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, sep: str = ",") -> DataFrame:
-    """Read a headered CSV; with no schema, types are inferred (one extra pass)."""
-    reader = spark.read.option("header", True).option("sep", sep)
+def table_path(data_dir: str, table: str, suffix: str = "parquet") -> str:
+    """Location of ``table`` inside a folder of tables."""
+    return f"{data_dir.rstrip('/')}/{table}.{suffix}"
+
+
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | None = None,
+    sep: str = ",",
+    unreadable: str | None = None,
+) -> DataFrame:
+    """Read a headered CSV export; with no schema, types are inferred (one extra pass).
+
+    Columns of ``schema`` are found by their name in the header, in any order; other columns are left out. A column
+    that the header lacks raises ``ValueError``. A field that is empty or does not parse is NULL; with ``unreadable``, a column of
+    that name holds the whole line then.
+    """
+    reader = spark.read.options(**CSV_FORMAT).option("sep", sep)
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
-    return reader.schema(schema).option("mode", "PERMISSIVE").csv(path)
+    header = reader.csv(path).columns
+    absent = [name for name in schema.fieldNames() if name not in header]
+    if absent:
+        raise ValueError(f"{path} has no column {', '.join(absent)}")
+    declared = {field.name: field for field in schema.fields}
+    fields = [declared.get(name, T.StructField(name, T.StringType())) for name in header]
+    names = schema.fieldNames()
+    if unreadable:
+        fields.append(T.StructField(unreadable, T.StringType()))
+        names.append(unreadable)
+        reader = reader.option("columnNameOfCorruptRecord", unreadable)
+    return reader.option("enforceSchema", False).schema(T.StructType(fields)).csv(path).select(*names)
+
 
+def read_table(
+    spark: SparkSession, data_dir: str, table: str, schema: T.StructType, unreadable: str | None = None
+) -> DataFrame:
+    """``table`` of a folder with a declared schema: its Parquet files or, where there are none, its CSV export.
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read Parquet or, for a path ending in .csv, headered CSV, with an optional declared schema."""
-    if path.endswith(".csv"):
-        return read_csv(spark, path, schema)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    ``unreadable`` names a column for CSV lines that do not parse, as in :func:`read_csv`; it is NULL for Parquet.
+    """
+    try:
+        rows = spark.read.schema(schema).parquet(table_path(data_dir, table))
+        return rows.withColumn(unreadable, F.lit(None).cast("string")) if unreadable else rows
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return read_csv(spark, table_path(data_dir, table, "csv"), schema, unreadable=unreadable)
 
 
 def read_market(spark: SparkSession, data_dir: str, level: str) -> DataFrame:
     """Read the typed panel of a level (state, county or neighborhood) with its declared schema."""
     if level == "zip":
         raise ValueError("the zip level arrives as text; use read_zip_text and clean_text_panel")
-    return read_table(spark, table_path(data_dir, LEVEL_TABLES[level]), market_schema(level))
+    return read_table(spark, data_dir, LEVEL_TABLES[level], market_schema(level))
 
 
 def read_zip_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the zip-level export as text: every column a string, exactly as exported."""
-    return read_table(spark, table_path(data_dir, LEVEL_TABLES["zip"]), text_schema("zip"))
+    return read_table(spark, data_dir, LEVEL_TABLES["zip"], text_schema("zip"))

@@ -16,6 +16,8 @@ replace a newer stored row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -44,12 +46,18 @@ def start_current_version_ingest(
     schema: T.StructType,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+    on_batch: Callable[[int], object] | None = None,
 ) -> StreamingQuery:
-    """Start the ingest; with ``available_now`` it processes what has arrived and stops."""
+    """Start the ingest; with ``available_now`` it processes what has arrived and stops.
+
+    ``on_batch`` is called with the number of every micro-batch once it is merged.
+    """
     table = VersionedTable(spark, table_path, schema, NATURAL_KEY)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch)
+        if on_batch is not None:
+            on_batch(batch_id)
 
     writer = (
         publication_stream(spark, source, schema, max_files_per_trigger)
@@ -64,11 +72,14 @@ def ingest_available(
     spark: SparkSession, source: str, table_path: str, checkpoint: str, schema: T.StructType, max_files_per_trigger: int = 1
 ) -> int:
     """Run the ingest over everything that has arrived, then stop; returns the number of micro-batches run."""
-    query = start_current_version_ingest(spark, source, table_path, checkpoint, schema, max_files_per_trigger)
+    merged: set[int] = set()
+    query = start_current_version_ingest(
+        spark, source, table_path, checkpoint, schema, max_files_per_trigger, on_batch=merged.add
+    )
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return len([p for p in query.recentProgress if p.get("numInputRows", 0) > 0])
+    return len(merged)
 
 
 def current_table(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from panelfit.functions.keyhash import key_fold
 from panelfit.operators.linear import fit_linear, grid_squared_errors, merge_all, moments
 from panelfit.operators.metrics import evaluate, regression_metrics
-from panelfit.operators.trees import boosting_gain_shares, forest, gbt, regression_pipeline, staged_rmse
+from panelfit.operators.trees import forest, forest_gain_shares, gbt, regression_pipeline, staged_rmse
 from panelfit.operators.tuning import grid, linear_kfold_search, pick_best
 
 
@@ -158,15 +158,17 @@ def test_boosted_stumps_and_diagnostics(spark):
     assembled = fitted.stages[0].transform(df)
     curve = staged_rmse(booster, assembled, "features")
     assert len(curve) == 2 and curve[-1] == pytest.approx(evaluate(scored)[0])
-    shares = boosting_gain_shares(booster, assembled, "features")
-    assert shares == pytest.approx([1.0])
 
 
-def test_gain_shares_sum_to_one(spark):
-    df, _, _, _ = _synthetic(spark)
-    fitted = regression_pipeline(FEATURES, gbt(max_iter=5, max_depth=3), scale=False).fit(df)
-    shares = boosting_gain_shares(fitted.stages[-1], fitted.stages[0].transform(df), "features")
-    assert all(0.0 <= s <= 1.0 for s in shares) and math.isclose(sum(shares), 1.0, rel_tol=1e-9)
+def test_forest_gain_shares_weigh_splits_by_their_gain(spark, scratch_dir):
+    # The first split, on x, lowers the squared error by 400; the second, on z among x = 1, by 0.5.
+    df = spark.createDataFrame(
+        [(0.0, 0.0, 0.0), (0.0, 1.0, 0.0), (1.0, 0.0, 19.5), (1.0, 1.0, 20.5)], "x double, z double, label double"
+    )
+    model = forest(num_trees=1, max_depth=2, bootstrap=False, featureSubsetStrategy="all")
+    fitted = regression_pipeline(["x", "z"], model, scale=False).fit(df)
+    shares = forest_gain_shares(fitted.stages[-1], f"{scratch_dir}/model")
+    assert shares == pytest.approx([400 / 400.5, 0.5 / 400.5])
 
 
 def test_tree_kfold_search_matches_cross_validator(spark):

@@ -54,18 +54,16 @@ def test_quantiles_of_small_frame(spark):
     assert got[0.5] == 50.0 and got[0.99] == 99.0
 
 
-def test_two_phase_top_k_equals_brute_force(spark):
-    from pyspark.sql import functions as F
-
-    from panelfit.plans.profiles import top_k_per_group
-
-    # Made-up rows: one hot group holding most rows, a small group, and tied scores.
-    rows = [("hot", i, float(i % 37)) for i in range(3000)] + [("small", i, float(i)) for i in range(3)]
-    df = spark.createDataFrame(rows, "g string, id bigint, score double")
-    ranked = top_k_per_group(df, ["g"], [F.desc("score"), F.asc("id")], 5, F.xxhash64("id"), salts=7)
-    got = {(r.g, r.rank): r.id for r in ranked.collect()}
-    for group in ("hot", "small"):
-        members = sorted((r for r in rows if r[0] == group), key=lambda r: (-r[2], r[1]))[:5]
-        for rank, member in enumerate(members, start=1):
-            assert got[(group, rank)] == member[1]
-    assert len(got) == 5 + 3
+def test_weighted_median_is_the_lowest_value_with_half_of_the_weight(spark):
+    import random
+
+    from panelfit.operators.profile import weighted_median
+
+    draw = random.Random(7)
+    rows = [(g, float(draw.choice((1, 99, 100, 101, 250, 1e6))), draw.randint(1, 9)) for g in "aaab" for _ in range(40)]
+    rows += [("one", 5.0, 1), ("even", 1.0, 2), ("even", 3.0, 2)]
+    got = dict(weighted_median(spark.createDataFrame(rows, "g string, v double, w bigint"), ["g"], "v", "w").collect())
+    for group in {r[0] for r in rows}:
+        mine = [r for r in rows if r[0] == group]
+        total = sum(w for _, _, w in mine)
+        assert got[group] == min(v for _, v, _ in mine if 2 * sum(w for _, x, w in mine if x <= v) >= total)
