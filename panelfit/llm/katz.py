@@ -1,29 +1,29 @@
 """Katz backoff language model over words, counted and evaluated by Spark.
 
-Every word of the training texts is counted, and every pair of neighbours
-among the words of the vocabulary: those that make up at least a given share
-of all tokens. Good-Turing discounts take from small counts what unseen words
-and pairs get. A pair that the model holds has its own discounted estimate;
-any other falls back on the word alone, weighted so that the chances of all
-words after a context sum to one.
-
-Shares bound what is broadcast: no more than 1 / share words or pairs can
-have one. All other words, however many the corpus has, are joined by key; none of them
-is frequent enough to burden one task.
+Every word of the training texts is counted, and every pair of neighbours.
+Good-Turing discounts take from small counts what unseen words and pairs get.
+A pair seen in training has its own discounted estimate; any other falls back
+on the word alone, weighted so that the chances of all words after a context
+sum to one.
+
+All words and pairs, however many the corpus has, are in a table that texts
+are joined to by key. The frequent ones are also sent to every task: no more
+than 1 / share words or pairs can have a given share of all tokens. So few
+rows need the join, and none of its keys is frequent enough to burden one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelfit.llm.text import WordHashes, read, remainder, slices
-from panelfit.session import materialize
+from panelfit.llm.text import WordHashes, mix, read, remainder, slices
+from panelfit.session import materialize, run_folder
 
 #: Counts above this are taken as they are.
 RELIABLE = 5
@@ -47,7 +47,7 @@ def discounts(types: dict[int, int]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Katz:
-    """Chances of words by their count, and of the pairs that have an estimate of their own."""
+    """Chances of words by their count, and the frequent words and pairs with their estimates."""
 
     tokens: int
     types: int
@@ -74,11 +74,6 @@ def _sequence(texts: pd.Series, hashes: WordHashes) -> tuple[np.ndarray, np.ndar
     return np.concatenate(parts) if parts else np.zeros(0, np.uint64), sizes
 
 
-def _summed(keys: np.ndarray, name: str) -> pd.DataFrame:
-    found, n = np.unique(keys, return_counts=True)
-    return pd.DataFrame({name: found.astype(np.uint64).view(np.int64), "n": n})
-
-
 def _places(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Position of each key in a sorted table, -1 where it is absent."""
     if not len(table):
@@ -87,61 +82,102 @@ def _places(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(table[at] == keys, at, -1)
 
 
-def _contexts(places: np.ndarray, sizes: np.ndarray, end: int) -> np.ndarray:
-    """Vocabulary place of the token before each one; a text starts after an end."""
-    before = np.append(end, places[:-1]) if len(places) else places
+def _pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    return (before << np.uint64(1) | before >> np.uint64(63)) ^ after
+
+
+def _pair_key(before: str, after: str) -> Column:
+    """``_pair_keys`` for columns of hashes."""
+    return F.shiftleft(before, 1).bitwiseOR(F.shiftrightunsigned(before, 63)).bitwiseXOR(F.col(after))
+
+
+def _preceding(tokens: np.ndarray, sizes: np.ndarray, end: int) -> np.ndarray:
+    """The token before each one; a text starts after an end."""
+    before = np.roll(tokens, 1)
     before[np.cumsum(sizes) - sizes] = end
     return before
 
 
+def _joined(rows: DataFrame, table: DataFrame, key: str, frequent: Column) -> DataFrame:
+    """Rows with what the table has for their key; frequent keys are looked up in place instead of meeting in one task."""
+    few = F.broadcast(table.where(frequent))
+    others = rows.join(F.broadcast(table.where(frequent).select(key)), key, "left_anti")
+    return rows.join(few, key).unionByName(others.join(table.where(~frequent), key))
+
+
 def fit_katz(training: DataFrame, text: str = "text", word_share: float = 1e-5,
              pair_share: float = 1e-6) -> tuple[Katz, DataFrame]:
-    """The model, and the table of all training words as ``word`` (a hash) and ``n``."""
+    """The model with its frequent words and pairs, and the table of all of them for ``score_texts``.
+
+    The table has a row per training word and per pair: ``key`` (a hash), the word's count as ``n`` (0 for a pair), and
+    ``gain``, which is what the log10 score of a text gains over an unseen word, or over backing off, for a pair.
+    The shares set what is sent to every task; scores do not depend on them.
+    """
 
     def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
-            yield _summed(_sequence(batch["text"], hashes)[0], "word")
+            found, n = np.unique(_sequence(batch["text"], hashes)[0], return_counts=True)
+            yield pd.DataFrame({"word": found.astype(np.uint64).view(np.int64), "n": n})
+
+    def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = WordHashes()
+        for batch in batches:
+            after, sizes = _sequence(batch["text"], hashes)
+            before = _preceding(after, sizes, hashes[END])
+            _, at, n = np.unique(_pair_keys(before, after), return_index=True, return_counts=True)
+            yield pd.DataFrame({"before": before[at].view(np.int64), "after": after[at].view(np.int64), "n": n})
 
     texts = training.select(F.col(text).alias("text"))
     words = materialize(texts.mapInPandas(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     tokens, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    by_count = {r.n: r["count"] for r in words.where(F.col("n") <= RELIABLE + 1).groupBy("n").count().collect()}
-    word_discounts = discounts(by_count)
-    taken = sum(by_count.get(r, 0) * r * (1 - word_discounts[r]) for r in range(1, RELIABLE + 1)) / max(tokens, 1)
+    word_discounts, taken = _discounts_of(words, tokens)
     unseen = max(taken, 1 / (tokens + 1))
-    frequent = words.where(F.col("n") >= max(1, word_share * tokens)).toPandas()
-    vocabulary = frequent["word"].to_numpy(np.int64).view(np.uint64)
+    none = np.zeros(0, np.int64)
+    single = Katz(tokens, types, word_discounts, unseen, (1 - unseen) / (1 - taken), none.view(np.uint64), none, none, none, none)
+
+    least = max(1, word_share * tokens)
+    counted = texts.mapInPandas(count_pairs, "before long, after long, n long").groupBy("before", "after").agg(F.sum("n").alias("n"))
+    path = run_folder(training.sparkSession, "pairs")
+    _joined(counted, words.select(F.col("word").alias("after"), F.col("n").alias("n_after")), "after", F.col("n_after") >= least).write.parquet(path)
+    pairs = training.sparkSession.read.parquet(path)
+    pair_discounts, _ = _discounts_of(pairs, tokens)
+    small = F.lit([float(x) for x in pair_discounts])
+    discounted = F.col("n") * F.when(F.col("n") <= RELIABLE, F.get(small, F.col("n").cast("int"))).otherwise(1.0)
+    # Every token precedes one other, so a context's pairs add up to its count.
+    contexts = pairs.groupBy("before").agg(F.sum("n").alias("count"), F.sum(discounted).alias("held"),
+                                           F.sum(F.pow(F.lit(10.0), _log_chance(F.col("n_after"), single))).alias("followers"))
+    # Something always remains for what did not follow in training.
+    left = F.greatest(1 - F.col("held") / F.col("count"), 1 / (F.col("count") + 1))
+    contexts = materialize(contexts.select("before", "count", ((1 - left) / F.col("held")).alias("unit"), (left / (1 - F.col("followers"))).alias("backoff")))
+
+    frequent = contexts.where(F.col("count") >= least).toPandas()
+    vocabulary = frequent["before"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(vocabulary)
-    vocabulary, counts = vocabulary[order], frequent["n"].to_numpy(np.int64)[order]
-    size, end = len(vocabulary), int(_places(vocabulary, WordHashes().of([END]))[0])
-
-    def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
-        for batch in batches:
-            sequence, sizes = _sequence(batch["text"], hashes)
-            after = _places(vocabulary, sequence)
-            before = _contexts(after, sizes, end)
-            both = (before >= 0) & (after >= 0)
-            yield _summed(before[both] * size + after[both], "pair")
-
-    pairs = materialize(texts.mapInPandas(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")))
-    pairs_by_count = {r.n: r["count"] for r in pairs.where(F.col("n") <= RELIABLE + 1).groupBy("n").count().collect()}
-    pair_discounts = discounts(pairs_by_count)
-    kept = pairs.where(F.col("n") >= max(1, pair_share * tokens)).toPandas().sort_values("pair")
-    pair, n = kept["pair"].to_numpy(np.int64), kept["n"].to_numpy(np.int64)
-    before, after = np.divmod(pair, max(size, 1))
-    single = (tokens, types, word_discounts, unseen, (1 - unseen) / (1 - taken), vocabulary, counts)
-    share = n * np.where(n <= RELIABLE, pair_discounts[np.minimum(n, RELIABLE)], 1) / np.maximum(counts[before], 1)
-    held = np.bincount(before, share, size)
-    left = np.maximum(1 - held, 1 / (counts + 1))  # something always remains for what did not follow in training
-    share *= ((1 - left) / np.maximum(held, 1e-300))[before]
-    others = 1 - np.bincount(before, Katz(*single, pair, share, counts).chance(counts[after]), size)
-    backoff = np.where(held > 0, left / others, 1.0)
-    return Katz(*single, pair, share, backoff), words
-
-
-def score_texts(docs: DataFrame, model: Katz, words: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    vocabulary, (counts, unit, backoff) = vocabulary[order], (frequent[c].to_numpy()[order] for c in ("count", "unit", "backoff"))
+    kept = pairs.where(F.col("n") >= max(1, pair_share * tokens)).select("before", "after", discounted.alias("n")).toPandas()
+    before, after = (_places(vocabulary, kept[c].to_numpy(np.int64).view(np.uint64)) for c in ("before", "after"))
+    both = (before >= 0) & (after >= 0)
+    pair, chance = (before * len(vocabulary) + after)[both], kept["n"].to_numpy(np.float64)[both] * unit[before[both]]
+    order = np.argsort(pair)
+    model = replace(single, words=vocabulary, word_counts=counts, pairs=pair[order], pair_chances=chance[order], backoff=backoff)
+
+    of_words = contexts.select(F.col("before").alias("key"), F.col("count").alias("n"),
+                               (_log_chance(F.col("count"), single) + F.log10("backoff") - float(np.log10(unseen))).alias("gain"))
+    of_pairs = _joined(pairs, contexts, "before", F.col("count") >= least).select(
+        _pair_key("before", "after").alias("key"), F.lit(0).cast("long").alias("n"),
+        (F.log10(discounted * F.col("unit") / F.col("backoff")) - _log_chance(F.col("n_after"), single)).alias("gain"))
+    return model, of_words.union(of_pairs)
+
+
+def _discounts_of(counted: DataFrame, tokens: int) -> tuple[np.ndarray, float]:
+    """Discounts for a table of counts, and the share of all tokens that they take."""
+    types = {r.n: r["count"] for r in counted.where(F.col("n") <= RELIABLE + 1).groupBy("n").count().collect()}
+    factors = discounts(types)
+    return factors, sum(types.get(r, 0) * r * (1 - factors[r]) for r in range(1, RELIABLE + 1)) / max(tokens, 1)
+
+
+def score_texts(docs: DataFrame, model: Katz, table: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Tokens, known tokens and log10 probabilities of whole texts under the model and under additive smoothing.
 
     NULL counts as an empty text, which has its end alone. Documents that share a key are scored as one.
@@ -152,35 +188,34 @@ def score_texts(docs: DataFrame, model: Katz, words: DataFrame, key: str = "doc_
 
     def evaluate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         m, hashes = sent.value, WordHashes()
-        end = int(_places(m.words, hashes.of([END]))[0])
-        single, size = np.log10(m.chance(m.word_counts)), len(m.words)
-        plain = np.log10((m.word_counts + 0.1) / room)
-        weight, pair_scores = np.log10(m.backoff), np.log10(m.pair_chances)
+        size = len(m.words)
+        # The last entry stands for all other words (place -1) and pairs.
+        single = np.log10(np.append(m.chance(m.word_counts), m.unseen))
+        plain = np.log10((np.append(m.word_counts, 0) + 0.1) / room)
+        weight, pair_scores = np.log10(np.append(m.backoff, 1.0)), np.log10(np.append(m.pair_chances, 1.0))
         for batch in slices(batches):
             sequence, sizes = _sequence(batch["text"], hashes)
-            after = _places(m.words, sequence)
-            before = _contexts(after, sizes, end)
-            common = after >= 0
-            pair = _places(m.pairs, np.where(common & (before >= 0), before * size + after, -1))
-            score = np.where(before >= 0, weight[before] if size else 0.0, 0.0) + np.where(common, single[after] if size else 0.0, 0.0)
-            score = np.where(pair >= 0, pair_scores[pair] if len(m.pairs) else 0.0, score)
+            preceding = _preceding(sequence, sizes, hashes[END])
+            after, before = _places(m.words, sequence), _places(m.words, preceding)
+            pair = _places(m.pairs, np.where((after >= 0) & (before >= 0), before * size + after, -1))
+            score = np.where(pair >= 0, pair_scores[pair], weight[before] + single[after])
             doc = np.repeat(np.arange(len(sizes)), sizes)
             total = lambda x: np.bincount(doc, x, len(sizes))
-            # One row holds what is settled here; each other word is looked up in the table of all words.
-            yield pd.DataFrame({"id": batch["id"].to_numpy(), "word": sequence[np.cumsum(sizes) - sizes].view(np.int64), "rare": False, "tokens": sizes,
-                                "known": total(common).astype(np.int64), "score": total(score),
-                                "base": total(np.where(common, plain[after] if size else 0.0, 0.0))})
-            rare = np.flatnonzero(~common)
-            yield pd.DataFrame({"id": batch["id"].to_numpy()[doc[rare]], "word": sequence[rare].view(np.int64), "rare": True,
-                                "tokens": 0, "known": 0, "score": 0.0, "base": 0.0})
+            # One row holds what is settled here, under a key that finds nothing; each other word and pair is looked up.
+            rare, open_ = np.flatnonzero(after < 0), np.flatnonzero(pair < 0)
+            ids, n = batch["id"].to_numpy(), len(rare) + len(open_)
+            own = mix(np.add.reduceat(sequence, np.cumsum(sizes) - sizes) + np.arange(len(sizes), dtype=np.uint64))
+            keys = np.concatenate([own, sequence[rare], _pair_keys(preceding[open_], sequence[open_])])
+            filled = lambda x: np.append(x, np.zeros(n, x.dtype))
+            yield pd.DataFrame({"id": np.concatenate([ids, ids[doc[rare]], ids[doc[open_]]]), "key": keys.view(np.int64), "tokens": filled(sizes),
+                                "known": filled(total(after >= 0).astype(np.int64)), "score": filled(total(score)), "base": filled(total(plain[after]))})
 
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).mapInPandas(
-        evaluate, f"id {kind}, word long, rare boolean, tokens long, known long, score double, base double")
-    settled = rows.where("not rare").drop("word", "rare")
-    rare = rows.where("rare").select("id", "word").join(words, "word", "left")
+        evaluate, f"id {kind}, key long, tokens long, known long, score double, base double")
     n = F.coalesce("n", F.lit(0))
-    looked_up = rare.select("id", F.lit(0).cast("long"), (n > 0).cast("long"), _log_chance(n, model), F.log10((n + 0.1) / room))
-    sums = settled.union(looked_up).groupBy("id").agg(*(F.sum(c).alias(c) for c in ("tokens", "known", "score", "base")))
+    sums = rows.join(table, "key", "left").groupBy("id").agg(
+        F.sum("tokens").alias("tokens"), F.sum(F.col("known") + (n > 0).cast("long")).alias("known"),
+        F.sum(F.col("score") + F.coalesce("gain", F.lit(0.0))).alias("score"), F.sum(F.col("base") + F.log10((n + 0.1) / 0.1)).alias("base"))
     return sums.withColumnRenamed("id", key)
 
 
@@ -195,7 +230,7 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document under a Katz model of nine tenths of them, beside additive smoothing."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     held_out = remainder("doc_id", 10) == 0
-    model, words = fit_katz(docs.where(~held_out))
-    found = score_texts(docs, model, words)
+    model, table = fit_katz(docs.where(~held_out))
+    found = score_texts(docs, model, table)
     return found.select("doc_id", held_out.alias("held_out"), F.col("tokens").alias("n_tokens"), F.col("known").alias("n_known"),
                         F.lit(model.tokens).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), "score")

@@ -76,6 +76,15 @@ def test_katz_counts_and_sums_to_one(spark, docs):
         assert np.isfinite(found[id_].score)
 
 
+def test_katz_scores_do_not_depend_on_what_is_sent_to_every_task(spark, docs):
+    held_out = docs.union(spark.createDataFrame([(50, f"{prose(50, 40)} new {prose(51, 40)}", None, None, None, None)], SCHEMA))
+    scores = []
+    for shares in ({}, {"word_share": 0.04, "pair_share": 0.003}, {"word_share": 1.0, "pair_share": 1.0}):
+        model, table = katz.fit_katz(docs, **shares)
+        scores.append({r.doc_id: tuple(r) for r in katz.score_texts(held_out, model, table).collect()})
+    assert all(found[id_] == pytest.approx(row) for found in scores[1:] for id_, row in scores[0].items())
+
+
 def test_schedule_stays_within_one_block():
     slots = mixing.slots_per_period({"a": 5, "b": 3, None: 0.01}, 100)
     placed = mixing.fair_schedule(slots)
