@@ -6,8 +6,9 @@ share a template in which the other positions are variable. A template found
 in many unlike documents is page furniture, and its lines go.
 
 Copies of one document must not turn its own text into furniture. So documents
-count by their longest line, which copies share: a template has to appear
-beside many different ones.
+count by what else they hold: the smallest of their other leaves under each of
+several hash functions. Exact copies share all of these, an edited copy still
+shares most, and unlike documents few. Of the documents that share most, one counts.
 """
 
 from __future__ import annotations
@@ -21,12 +22,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelfit.llm.text import WordHashes, read, slices
+from panelfit.llm.text import WordHashes, mix, read, slices
 from panelfit.session import materialize
 
 VARIABLE = "<*>"
 #: Words with a digit vary from the start: dates, counts, prices, addresses.
 DIGIT = re.compile(r"\d")
+#: One for each hash function that tells what else a document holds.
+SEEDS = np.arange(1, 9, dtype=np.uint64)[:, None]
 
 
 def _number(text: str) -> int:
@@ -43,39 +46,45 @@ def leaf_of(words: list[str], depth: int) -> int:
     return _number(" ".join([str(len(words)), *general(words[:depth])]))
 
 
-def _host(lines: list[str]) -> int:
-    return _number(max(lines, key=lambda x: (len(x), x)))
+def beside(leaves: list[int]) -> dict[int, list[int]]:
+    """For each leaf of a document, the smallest of its other leaves under each hash function; zeros if it has no other."""
+    own = np.unique(np.array(leaves, np.int64))
+    if len(own) < 2:
+        return {leaf: [0] * len(SEEDS) for leaf in own.tolist()}
+    values = mix(own.view(np.uint64) + SEEDS)
+    low = np.partition(values, 1, axis=1)
+    others = np.where(values == low[:, :1], low[:, 1:2], low[:, :1])
+    return dict(zip(own.tolist(), others.T.view(np.int64).tolist()))
 
 
 def _leaves(depth: int):
-    """Which leaves each document reaches; it is known by its longest line."""
+    """Which leaves each document reaches; it is known by all of them together."""
 
     def reach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in slices(batches):
             found = set()
             for text in batch["text"]:
-                lines = text.split("\n")
-                host = _host(lines)
-                found.update((leaf_of(words, depth), host) for words in map(str.split, lines) if words)
+                leaves = sorted({leaf_of(words, depth) for words in map(str.split, text.split("\n")) if words})
+                host = hash(tuple(leaves))
+                found.update((leaf, host) for leaf in leaves)
             yield pd.DataFrame(list(found), columns=["leaf", "host"], dtype="int64")
 
     return reach
 
 
 def _lines(depth: int):
-    """For each line with a word: its place, its document's longest line, its leaf, and its general words."""
+    """For each line with a word: its place, what stands beside its leaf, that leaf, and its general words."""
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in slices(batches):
             rows = []
             for id_, text in zip(batch["id"], batch["text"]):
-                lines = text.split("\n")
-                host = _host(lines)
-                for at, line in enumerate(lines):
-                    if words := line.split():
-                        form = " ".join(general(words) if DIGIT.search(line) else words)
-                        rows.append((id_, at, host, leaf_of(words, depth), _number(form), form))
-            yield pd.DataFrame(rows, columns=["id", "at", "host", "leaf", "line", "words"])
+                lines = [(at, line, words, leaf_of(words, depth)) for at, line in enumerate(text.split("\n")) if (words := line.split())]
+                others = beside([leaf for *_, leaf in lines])
+                for at, line, words, leaf in lines:
+                    form = " ".join(general(words) if DIGIT.search(line) else words)
+                    rows.append((id_, at, others[leaf], leaf, _number(form), form))
+            yield pd.DataFrame(rows, columns=["id", "at", "hosts", "leaf", "line", "words"])
 
     return parse
 
@@ -153,21 +162,24 @@ def recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", mi
                     spread: float = 0.5, depth: int = 3, agreement: float = 0.8) -> DataFrame:
     """Positions of the recurring lines of each document, as ``id`` and ``recurring`` (an array).
 
-    A template recurs if it stands in documents with at least ``min_hosts`` different longest lines, and these are
-    at least ``spread`` of the lines that have it.
+    A template recurs if it stands in at least ``min_hosts`` unlike documents. A document counts if it is the first one
+    with what stands beside the template, under more than ``spread`` of the hash functions. So copies, edited or
+    not, count once, and so does a line that a document repeats.
     """
     rows = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(F.col(key).alias("id"), F.col(text).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     # Most leaves hold the lines of a single document; what follows needs only the others.
     reached = rows.select("text").mapInPandas(_leaves(depth), "leaf long, host long").distinct()
     shared = materialize(reached.groupBy("leaf").count().where(F.col("count") >= min_hosts).select("leaf"))
-    lines = rows.mapInPandas(_lines(depth), f"id {kind}, at int, host long, leaf long, line long, words string")
+    lines = rows.mapInPandas(_lines(depth), f"id {kind}, at int, hosts array<long>, leaf long, line long, words string")
     lines = materialize(lines.join(shared, "leaf", "left_semi"))
     distinct = lines.groupBy("leaf", "line").agg(F.min("words").alias("words"))
     names = materialize(line_templates(distinct, agreement))
-    named = lines.select("id", "at", "host", "line").join(names, "line")
-    counts = named.groupBy("template", "host").count().groupBy("template").agg(F.count("*").alias("hosts"), F.sum("count").alias("n"))
-    furniture = counts.where((F.col("hosts") >= min_hosts) & (F.col("hosts") >= spread * F.col("n")))
+    named = lines.select("id", "at", "hosts", "line").join(names, "line")
+    beside_it = named.select("template", F.xxhash64("hosts").alias("document"), F.posexplode("hosts").alias("by", "host"))
+    firsts = beside_it.groupBy("template", "by", "host").agg(F.min("document").alias("document"))
+    unlike = firsts.groupBy("template", "document").count().where(F.col("count") > spread * len(SEEDS))
+    furniture = unlike.groupBy("template").count().where(F.col("count") >= min_hosts)
     found = named.join(furniture.select("template"), "template", "left_semi")
     return found.groupBy("id").agg(F.collect_set("at").alias("recurring"))
 

@@ -141,6 +141,17 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert all(out[i].text == text and out[i].dropped_lines == 0 for i, text in rows[30:])
 
 
+def dropped_lines(spark, texts: list[str]) -> list[set[str]]:
+    out = line_templates.drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return [set(texts[r.doc_id].split("\n")) - set(r.text.split("\n")) for r in sorted(out)]
+
+
+def test_a_recurring_line_may_be_the_longest(spark):
+    notice, footer = prose(500, 90), prose(501, 12)
+    pages = ["\n".join([notice, *(prose(1000 + 3 * i + k, 9) for k in range(3)), footer]) for i in range(40)]
+    assert dropped_lines(spark, pages) == [{notice, footer}] * 40
+
+
 def test_lines_with_varying_words_share_a_template(spark):
     lines = [f"Written for the evening paper by {a} {b} in town" for a in WORDS for b in WORDS[:9]]
     rows = [(i, f"{prose(i, 30)}.\n{line}") for i, line in enumerate(lines)]
