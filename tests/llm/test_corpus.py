@@ -152,6 +152,16 @@ def test_a_recurring_line_may_be_the_longest(spark):
     assert dropped_lines(spark, pages) == [{notice, footer}] * 40
 
 
+def test_copies_and_repeats_do_not_keep_a_recurring_line(spark):
+    footer, menu = prose(501, 12), prose(502, 7)
+    page = lambda i: [menu, *(prose(2000 + 9 * i + k, 20) for k in range(8)), menu, menu, footer]
+    copies = [page(99) for _ in range(100)]
+    for i, lines in enumerate(copies[:60]):  # edited copies: one word of one line is another
+        at = 1 + i % 8
+        lines[at] = " ".join([f"edit{WORDS[i % 30]}", *lines[at].split()[1:]])
+    assert dropped_lines(spark, ["\n".join(x) for x in [*map(page, range(30)), *copies]]) == [{menu, footer}] * 130
+
+
 def test_lines_with_varying_words_share_a_template(spark):
     lines = [f"Written for the evening paper by {a} {b} in town" for a in WORDS for b in WORDS[:9]]
     rows = [(i, f"{prose(i, 30)}.\n{line}") for i, line in enumerate(lines)]
