@@ -196,6 +196,16 @@ def test_long_chains_are_one_component(spark):
     assert {tuple(r) for r in components.connected_components(links).collect()} == {(i, 0) for i in range(1, 200)}
 
 
+def test_passages_with_one_changed_word(spark):
+    texts = []
+    for i in range(150):
+        passage = prose(3000 + i, 50).split()
+        changed = [*passage[:25], "other", *passage[26:]]
+        texts += [" ".join([prose(4000 + 2 * i + k, 60), *x, prose(5000 + 2 * i + k, 60)]) for k, x in enumerate((passage, changed))]
+    found = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {(r.id, r.other) for r in found.collect()} == {(2 * i + 1, 2 * i) for i in range(150)}
+
+
 def test_repeated_passages(docs):
     found = {(r.id, r.other): r for r in passages.repeated_passages(docs).collect()}
     assert set(found) >= {(1, 0), (2, 0), (9, 8)} and {pair[0] for pair in found} <= {1, 2, 3, 9}
