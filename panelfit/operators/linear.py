@@ -30,7 +30,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -289,3 +289,14 @@ def grid_squared_errors(
     return {
         (row[by] if by else None): (int(row["n"]), [float(row[f"s{i}"]) for i in range(count)]) for row in rows
     }
+
+
+def save_linear(spark: SparkSession, model: LinearModel, path: str) -> None:
+    """Write the intercept and the coefficients, in order, as a small Parquet table."""
+    rows = [(0, None, float(model.intercept)), *[(i + 1, f, float(c)) for i, (f, c) in enumerate(zip(model.features, model.coefficients))]]
+    spark.createDataFrame(rows, "position int, feature string, weight double").coalesce(1).write.parquet(path)
+
+
+def load_linear(spark: SparkSession, path: str) -> LinearModel:
+    intercept, *terms = spark.read.parquet(path).orderBy("position").collect()
+    return LinearModel(tuple(r.feature for r in terms), np.array([r.weight for r in terms]), intercept.weight)

@@ -9,8 +9,10 @@ a perfect fit of a constant label and -infinity for an imperfect one.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,3 +55,55 @@ def evaluate(scored: DataFrame, label: str = "label", prediction: str = "predict
     if row is None or row["n"] == 0:
         raise ValueError("cannot evaluate an empty set of predictions")
     return float(row["rmse"]), float(row["r2"]), int(row["n"])
+
+
+# ---------------------------------------------------------------- uncertainty
+
+REPLICATES = 4000
+
+
+def _poisson(*key: Column | str) -> Column:
+    """A Poisson(1) number that depends on nothing but ``key``."""
+    uniform = F.shiftrightunsigned(F.xxhash64(*key), 11) / F.lit(float(1 << 53))
+    reached, probability = 0.0, math.exp(-1)
+    count = F.lit(0)
+    for k in range(1, 18):
+        reached += probability
+        probability /= k
+        count = count + F.when(uniform >= reached, 1).otherwise(0)
+    return count
+
+
+def resampled_metrics(
+    scored: DataFrame, predictions: Sequence[str], key: Sequence[str], label: str = "label", replicates: int = REPLICATES
+) -> DataFrame:
+    """RMSE and R-squared of each prediction column over test sets drawn anew from ``scored`` with replacement.
+
+    One row per draw (``replicate``), with ``rmse_<column>`` and ``r2_<column>``; all columns of a draw are measured on the same
+    rows. How often a row is in a draw is a Poisson number from the hash of its ``key``, so draws need no random
+    access: each task adds up what it holds, and one aggregation serves all draws.
+    """
+    y = F.col(label)
+    center = scored.agg(F.avg(y)).first()[0] or 0.0
+    errors = {p: (F.col(p) - y) * (F.col(p) - y) for p in predictions}
+    rows = scored.select(*key, (y - center).alias("_y"), *[e.alias(f"_e_{p}") for p, e in errors.items()])
+    drawn = rows.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
+    drawn = drawn.withColumn("_w", _poisson(*key, "replicate")).where("_w > 0")
+    sums = drawn.groupBy("replicate").agg(
+        F.sum("_w").alias("_n"), F.sum(F.col("_w") * F.col("_y")).alias("_sum"),
+        F.sum(F.col("_w") * F.col("_y") * F.col("_y")).alias("_squares"),
+        *[F.sum(F.col("_w") * F.col(f"_e_{p}")).alias(f"_sse_{p}") for p in predictions],
+    )
+    sst = F.col("_squares") - F.col("_sum") * F.col("_sum") / F.col("_n")
+    measured = [
+        column for p in predictions for column in (
+            F.sqrt(F.col(f"_sse_{p}") / F.col("_n")).alias(f"rmse_{p}"), _r2(F.col(f"_sse_{p}"), sst).alias(f"r2_{p}"))
+    ]
+    return sums.select("replicate", *measured)
+
+
+def interval(values: Sequence[float], level: float = 0.95) -> tuple[float, float]:
+    """Bounds that leave out the same share of ``values`` at either end; (NaN, NaN) if there are none."""
+    tail = (1 - level) / 2
+    low, high = np.quantile(values, [tail, 1 - tail]) if len(values) else (math.nan, math.nan)
+    return float(low), float(high)

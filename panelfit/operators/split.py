@@ -1,9 +1,10 @@
-"""Repeatable train/test splits, folds and samples from key hashes.
+"""Repeatable train/test splits, folds and samples, from key hashes or by whole groups.
 
 ``DataFrame.randomSplit`` depends on partitioning and row order; these
 assignments depend only on each row's key (:mod:`panelfit.functions.keyhash`),
 so they are stable across runs, engines and cluster sizes, and adding rows
-never moves an existing row. They are projections: no shuffle, no sort.
+never moves an existing row. They are projections: no shuffle, no sort. Only
+folds of whole groups depend on the other rows, since they have to be of like size.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from panelfit.columns import ROW_KEY
 from panelfit.functions.keyhash import fraction_threshold, key_bucket, key_fold
+from panelfit.operators.ranking import ranked
 
 
 def with_bucket(
@@ -72,3 +74,15 @@ def with_fold(
     if k < 2:
         raise ValueError("k-fold needs at least two folds")
     return df.withColumn(name, key_fold(k, salt, key, seed))
+
+
+def with_group_fold(df: DataFrame, k: int, group: str, name: str = "fold") -> DataFrame:
+    """Add an int fold 0..k-1 that all rows of a group share, for tests on groups a model has never seen.
+
+    Groups are dealt to the folds in order of their size, so the sizes of any two folds differ by no more than the
+    largest group has rows.
+    """
+    sizes = df.groupBy(F.col(group).alias("_group")).count()
+    dealt = ranked(sizes, [F.desc("count"), F.asc("_group")], "_place")
+    folds = dealt.select("_group", F.pmod("_place", F.lit(k)).cast("int").alias(name))
+    return df.join(folds, F.col(group).eqNullSafe(F.col("_group"))).select(*df.columns, name)

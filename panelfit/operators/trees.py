@@ -88,26 +88,22 @@ def forest_gain_shares(model: RandomForestRegressionModel, folder: str) -> list[
     return [gains.get(i, 0.0) / total if total > 0 else 0.0 for i in range(model.numFeatures)]
 
 
-def _staged_columns(model: GBTRegressionModel, df: DataFrame, features_col: str) -> tuple[DataFrame, list]:
-    """Add one prediction column per tree; return the frame and the staged ensemble predictions."""
-    scored = df
-    names = []
-    for t, tree in enumerate(model.trees):
-        name = f"_tree{t}"
-        tree = tree.copy().setFeaturesCol(features_col).setPredictionCol(name)
-        scored = tree.transform(scored)
-        names.append(name)
-    staged = []
-    total = F.lit(0.0)
-    for name, weight in zip(names, model.treeWeights):
-        total = total + F.lit(float(weight)) * F.col(name)
-        staged.append(total)
-    return scored, staged
-
-
-def staged_rmse(model: GBTRegressionModel, df: DataFrame, features_col: str, label: str = "label") -> list[float]:
-    """Test RMSE of the ensemble truncated to its first m trees, for every m, in one scan."""
-    scored, staged = _staged_columns(model, df, features_col)
-    y = F.col(label)
-    row = scored.agg(*[F.avg((p - y) * (p - y)).alias(f"m{i}") for i, p in enumerate(staged)]).first()
-    return [float(row[f"m{i}"]) ** 0.5 for i in range(len(staged))]
+def staged_rmse(
+    model: GBTRegressionModel | RandomForestRegressionModel, df: DataFrame, features_col: str, label: str = "label",
+    sizes: Sequence[int] | None = None,
+) -> list[float]:
+    """RMSE of the ensemble's first m trees for every m of ``sizes`` (all by default), in one scan.
+
+    Boosted trees add up with their weights; the prediction of a forest is the mean of its trees, so its first m trees
+    are a forest of m trees.
+    """
+    sizes = range(1, len(model.trees) + 1) if sizes is None else sizes
+    mean = isinstance(model, RandomForestRegressionModel)
+    total, staged = F.lit(0.0), {}
+    for m, (tree, weight) in enumerate(zip(model.trees, model.treeWeights), start=1):
+        df = tree.copy().setFeaturesCol(features_col).setPredictionCol(f"_tree{m}").transform(df)
+        total = total + F.lit(float(weight)) * F.col(f"_tree{m}")
+        staged[m] = total / m if mean else total
+    errors = [staged[m] - F.col(label) for m in sizes]
+    row = df.agg(*[F.avg(e * e).alias(f"m{i}") for i, e in enumerate(errors)]).first()
+    return [float(value) ** 0.5 for value in row]

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelfit.columns import NATURAL_KEY, VERSION_COLUMN
+from panelfit.sources.sinks import write_parquet
 
 
 def latest_version(
@@ -88,7 +89,7 @@ def merge_versions(
 
 
 class VersionedTable:
-    """A table of all published versions, stored as Parquet by period, that reads as the current ones.
+    """A table of all published versions, stored as Parquet by year, that reads as the current ones.
 
     Merges only append, so their cost follows the size of the batch; readers pick the newest version of each key.
     ``compact`` writes the current versions to a new folder once old ones have piled up.
@@ -101,16 +102,16 @@ class VersionedTable:
         schema: T.StructType,
         key: Sequence[str] = NATURAL_KEY,
         version: str = VERSION_COLUMN,
-        partition: str = "period_begin",
+        period: str = "period_begin",
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = list(key)
         self.version = version
-        self.partition = partition
+        self.period = period
 
-    MERGED_AT = "_merged_at"
+    MERGED_AT, YEAR = "_merged_at", "_merged_year"
 
     def read(self) -> DataFrame:
         """The current version of every key over all batches written so far; of equal versions, the first to arrive."""
@@ -126,13 +127,13 @@ class VersionedTable:
         that is written again after a restart only repeats versions that are there already.
         """
         batch = latest_version(incoming.select(*self.schema.fieldNames()), self.key, self.version)
-        batch = batch.withColumn(self.MERGED_AT, F.unix_micros(F.current_timestamp()))
-        batch.write.mode("append").partitionBy(self.partition).parquet(self.path)
+        batch = batch.withColumns({self.MERGED_AT: F.unix_micros(F.current_timestamp()), self.YEAR: F.year(self.period)})
+        write_parquet(batch, self.path, "append", [self.YEAR])
 
     create = merge
 
     def compact(self, path: str) -> VersionedTable:
         """Write the current versions alone to a new folder, and return the table there."""
-        compacted = VersionedTable(self.spark, path, self.schema, self.key, self.version, self.partition)
+        compacted = VersionedTable(self.spark, path, self.schema, self.key, self.version, self.period)
         compacted.merge(self.read())
         return compacted

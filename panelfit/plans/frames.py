@@ -15,11 +15,12 @@ from panelfit.columns import (
     COUNT_COLUMNS,
     COUNTY_NUMERIC_FEATURES,
     LIST_PRICE,
+    NATURAL_KEY,
     ROW_KEY,
     SALE_PRICE,
     SHORT_KEY,
 )
-from panelfit.functions.keyhash import fraction_threshold, key_bucket
+from panelfit.functions.keyhash import fraction_threshold, key_bucket, key_fold, key_hash
 from panelfit.functions.labels import calendar_features, log1p_label as log1p_of
 from panelfit.operators.features import (
     as_array,
@@ -28,12 +29,14 @@ from panelfit.operators.features import (
     feature_ranges as ranges_of,
     fit_region_encoder,
     min_max_scale,
+    out_of_fold_mean,
     region_numbering,
 )
-from panelfit.operators.prepare import drop_missing, feature_array, fill_missing
+from panelfit.operators.prepare import drop_missing, feature_array, fill_missing, finite_cases
+from panelfit.operators.ranking import first_per_group
 from panelfit.operators.split import keyed_sample, with_fold, with_part
 from panelfit.plans.ingest import current_panel
-from panelfit.plans.sql_text import bucket_sql, column_list, current_rows, key_hash_sql, not_missing_sql
+from panelfit.plans.sql_text import bucket_sql, column_list, current_rows, finite_sql, key_hash_sql, not_missing_sql
 
 COUNTY_FEATURES = COUNTY_NUMERIC_FEATURES + ("month", "year")
 TRAIN_FRACTION = 0.8
@@ -169,6 +172,41 @@ def county_feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     return assembled.select(*SHORT_KEY, "label", as_array("features"))
 
 
+ENCODING_FOLDS = 5
+
+REGION_PRICES_SQL = f"""
+WITH rows AS (
+  SELECT {column_list(NATURAL_KEY)}, region, median_list_price AS price,
+         CASE WHEN {bucket_sql('split')} < 8000 THEN 'train' ELSE 'test' END AS part,
+         CASE WHEN {bucket_sql('split')} < 8000 THEN CAST({key_hash_sql('fold')} % {ENCODING_FOLDS} AS INTEGER) END AS fold
+  FROM ({current_rows('county_market')}) WHERE {finite_sql([LIST_PRICE])}),
+readers AS (SELECT DISTINCT region, fold FROM rows),
+same AS (
+  SELECT r.region, r.fold, count(d.price) AS support, avg(d.price) AS price
+  FROM readers r LEFT JOIN rows d
+    ON d.region IS NOT DISTINCT FROM r.region AND d.part = 'train' AND d.fold IS DISTINCT FROM r.fold
+  GROUP BY r.region, r.fold),
+overall AS (
+  SELECT f.fold, avg(d.price) AS price
+  FROM (SELECT DISTINCT fold FROM rows) f LEFT JOIN rows d ON d.part = 'train' AND d.fold IS DISTINCT FROM f.fold
+  GROUP BY f.fold)
+SELECT {column_list(NATURAL_KEY, 'r.')}, r.region, r.part, r.fold, s.support, coalesce(s.price, o.price) AS region_price
+FROM rows r
+JOIN same s ON s.region IS NOT DISTINCT FROM r.region AND s.fold IS NOT DISTINCT FROM r.fold
+JOIN overall o ON o.fold IS NOT DISTINCT FROM r.fold
+"""
+
+
+def region_price_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each county row's region as one number: its mean list price among the training rows of other folds."""
+    current = current_panel(spark, data_dir, "county", ["region", LIST_PRICE])
+    part = F.when(is_training_row(), F.lit("train")).otherwise(F.lit("test"))
+    rows = finite_cases(current, [LIST_PRICE]).select(*NATURAL_KEY, "region", LIST_PRICE, part.alias("part"))
+    rows = rows.withColumn("fold", F.when(F.col("part") == "train", key_fold(ENCODING_FOLDS)))
+    encoded = out_of_fold_mean(rows, "region", LIST_PRICE, "fold", ENCODING_FOLDS)
+    return encoded.select(*NATURAL_KEY, "region", "part", "fold", "support", F.col("group_mean").alias("region_price"))
+
+
 # ---------------------------------------------------------------- complete cases and scaling
 
 def complete_frame(spark: SparkSession, data_dir: str, extra=()) -> DataFrame:
@@ -289,3 +327,20 @@ def market_keyed_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     current = current_panel(spark, data_dir, "neighborhood", ["region", SALE_PRICE])
     sample = keyed_sample(current, SAMPLE_FRACTION, "sample")
     return sample.select(*ROW_KEY, "region", SALE_PRICE, "last_updated")
+
+
+ROWS_PER_STATE = 300
+_STATE_SAMPLE_COLUMNS = (*NATURAL_KEY, "state_code", "region", SALE_PRICE, "last_updated")
+
+STATE_SAMPLE_SQL = f"""
+SELECT {column_list(_STATE_SAMPLE_COLUMNS)}
+FROM ({current_rows('neighborhood_market')})
+QUALIFY row_number() OVER (PARTITION BY state_code ORDER BY {key_hash_sql('sample')}, {column_list(NATURAL_KEY)}) <= {ROWS_PER_STATE}
+"""
+
+
+def state_balanced_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same number of current neighborhood rows of every state: those with the smallest key hashes."""
+    current = current_panel(spark, data_dir, "neighborhood", ["region", "state_code", SALE_PRICE])
+    order = [key_hash("sample"), *[F.asc(c) for c in NATURAL_KEY]]
+    return first_per_group(current, "state_code", order, ROWS_PER_STATE).select(*_STATE_SAMPLE_COLUMNS)

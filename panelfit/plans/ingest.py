@@ -12,7 +12,7 @@ from panelfit.operators.profile import missing_value_profile as profile_missing
 from panelfit.operators.versions import VersionedTable, latest_version, version_audit as audit_versions
 from panelfit.plans.sql_text import column_list, current_rows
 from panelfit.session import run_folder
-from panelfit.sources.market import read_market, read_zip_text
+from panelfit.sources.market import read_exports, read_market, read_zip_text
 from panelfit.sources.sinks import write_parquet
 
 
@@ -69,6 +69,15 @@ def latest_market_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(current.schema).parquet(path).select(*_LATEST_COLUMNS)
 
 
+# What a row cannot do without.
+EXPORT_KEY = ("table_id", "period_begin", "property_type_id", "last_updated")
+
+
+def neighborhood_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Neighborhood rows from a folder of CSV exports, whose layout may change from file to file."""
+    return read_exports(spark, folder, market_schema("neighborhood"), EXPORT_KEY)
+
+
 # ---------------------------------------------------------------- zip text export
 
 

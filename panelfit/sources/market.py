@@ -10,6 +10,13 @@ instead, with its columns matched by name.
 
 from __future__ import annotations
 
+import csv
+import re
+from collections.abc import Sequence
+from functools import reduce
+from multiprocessing.pool import ThreadPool
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +35,10 @@ CSV_FORMAT = {
 }
 
 
+#: Headers that are fetched at the same time.
+HEADER_READERS = 16
+
+
 def table_path(data_dir: str, table: str, suffix: str = "parquet") -> str:
     """Location of ``table`` inside a folder of tables."""
     return f"{data_dir.rstrip('/')}/{table}.{suffix}"
@@ -63,6 +74,48 @@ def read_csv(
     return reader.option("enforceSchema", False).schema(T.StructType(fields)).csv(path).select(*names)
 
 
+#: Stands for no text at all, so that empty text in quotes stays apart from an empty field.
+NO_TEXT = "\u0000"
+
+
+def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The column names in the first line of a CSV file; none if the file is empty."""
+    line = spark.read.text(path).first()
+    return tuple(next(csv.reader([line.value.removeprefix("\ufeff")]), ())) if line else ()
+
+
+def read_exports(spark: SparkSession, folder: str, schema: T.StructType, required: Sequence[str] = ()) -> DataFrame:
+    """All headered CSV files of a folder as one table, though their columns differ in order and number.
+
+    Columns are found by their name in each file's own header. Those that a file lacks are NULL in its rows, unless
+    they are ``required``: then the job stops with a ``ValueError`` that names the file. Columns outside ``schema``
+    are left out. Quoted text may hold line breaks, so a file is read by one task. An empty field is NULL, and ``""``
+    is empty text.
+
+    One short read per file fetches the headers; all files that share a header are then read together.
+    """
+    reader = spark.read.options(**CSV_FORMAT).option("multiLine", True)
+    found = spark.read.option("recursiveFileLookup", True).text(folder).inputFiles()
+    # File names may hold characters that stand for others in a path pattern.
+    paths = sorted(re.sub(r"([\\\[\]{}*?])", r"\\\1", unquote(uri)) for uri in found)
+    with ThreadPool(HEADER_READERS) as pool:
+        headers = pool.map(lambda path: _header(spark, path), paths)
+    files: dict[tuple[str, ...], list[str]] = {}
+    for path, header in zip(paths, headers):
+        if absent := [name for name in required if name not in header]:
+            raise ValueError(f"{path} has no column {', '.join(absent)}")
+        if header:
+            files.setdefault(header, []).append(path)
+    declared = {field.name: field for field in schema.fields}
+    parts = [spark.createDataFrame([], schema)]
+    for header, alike in files.items():
+        fields = [declared.get(name, T.StructField(name, T.StringType())) for name in header]
+        rows = reader.option("nullValue", NO_TEXT).schema(T.StructType(fields)).csv(alike)
+        known = [F.col(f.name) if f.name in header else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+        parts.append(rows.select(*known))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def read_table(
     spark: SparkSession, data_dir: str, table: str, schema: T.StructType, unreadable: str | None = None
 ) -> DataFrame:

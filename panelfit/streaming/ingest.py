@@ -47,15 +47,18 @@ def start_current_version_ingest(
     max_files_per_trigger: int = 1,
     available_now: bool = True,
     on_batch: Callable[[int], object] | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    stored: T.StructType | None = None,
 ) -> StreamingQuery:
     """Start the ingest; with ``available_now`` it processes what has arrived and stops.
 
-    ``on_batch`` is called with the number of every micro-batch once it is merged.
+    ``on_batch`` is called with the number of every micro-batch once it is merged. ``prepare`` turns arriving rows into
+    those of the table, whose schema is ``stored`` (that of the publications by default).
     """
-    table = VersionedTable(spark, table_path, schema, NATURAL_KEY)
+    table = VersionedTable(spark, table_path, stored or schema, NATURAL_KEY)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch)
+        table.merge(prepare(batch))
         if on_batch is not None:
             on_batch(batch_id)
 
@@ -69,12 +72,13 @@ def start_current_version_ingest(
 
 
 def ingest_available(
-    spark: SparkSession, source: str, table_path: str, checkpoint: str, schema: T.StructType, max_files_per_trigger: int = 1
+    spark: SparkSession, source: str, table_path: str, checkpoint: str, schema: T.StructType,
+    max_files_per_trigger: int = 1, **options,
 ) -> int:
     """Run the ingest over everything that has arrived, then stop; returns the number of micro-batches run."""
     merged: set[int] = set()
     query = start_current_version_ingest(
-        spark, source, table_path, checkpoint, schema, max_files_per_trigger, on_batch=merged.add
+        spark, source, table_path, checkpoint, schema, max_files_per_trigger, on_batch=merged.add, **options
     )
     query.awaitTermination()
     if query.exception() is not None:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
+from pyspark.sql import functions as F
 
 from panelfit.functions.keyhash import key_fold
 from panelfit.operators.linear import fit_linear, grid_squared_errors, merge_all, moments
@@ -192,3 +193,39 @@ def test_tree_kfold_search_matches_cross_validator(spark):
     ).fit(folded)
     assert ours.scores == pytest.approx(list(cv.avgMetrics), rel=1e-9)
     assert ours.best == int(np.argmin(cv.avgMetrics))
+
+
+def test_forests_of_any_size_are_scored_from_the_longest(spark):
+    """Each score equals the error of the mean of the first trees, computed tree by tree in NumPy."""
+    from pyspark.ml.functions import vector_to_array
+
+    from panelfit.operators.trees import preprocessing
+    from panelfit.operators.tuning import kfold_search
+
+    df, _, _, _ = _synthetic(spark, n=240)
+    candidates = grid(maxDepth=(2, 3), numTrees=(2, 5, 7))
+    model = forest()
+    prep = preprocessing(FEATURES, model, scale=True)
+    fits = []
+    fit, type(model).fit = type(model).fit, lambda self, *args: fits.append(1) or fit(self, *args)
+    try:
+        search = kfold_search(prep, model, candidates, df, 3, key=("id",))
+    finally:
+        type(model).fit = fit
+    assert len(fits) == 3 * 2 + 1  # one per fold and depth, and the winner
+    folded = df.withColumn("_fold", key_fold(3, "fold", key=("id",)))
+    scores = {i: [] for i in range(len(candidates))}
+    for fold in range(3):
+        prepared = prep.fit(folded.where(F.col("_fold") != fold))
+        rows = prepared.transform(folded.where(F.col("_fold") == fold)).select(
+            vector_to_array("scaled_features").alias("x"), "label", "scaled_features").collect()
+        for depth in (2, 3):
+            whole = forest(num_trees=7, max_depth=depth).setFeaturesCol("scaled_features")
+            fitted = whole.fit(prepared.transform(folded.where(F.col("_fold") != fold)))
+            trees = np.array([[t.predict(r.scaled_features) for r in rows] for t in fitted.trees])
+            for i, c in enumerate(candidates):
+                if c["maxDepth"] == depth:
+                    error = trees[: c["numTrees"]].mean(0) - np.array([r.label for r in rows])
+                    scores[i].append(np.sqrt(np.mean(error**2)))
+    assert search.scores == pytest.approx([np.mean(s) for s in scores.values()], rel=1e-9)
+    assert len(search.model.stages[-1].trees) == search.best_params["numTrees"]
