@@ -85,20 +85,40 @@ def test_katz_scores_do_not_depend_on_what_is_sent_to_every_task(spark, docs):
     assert all(found[id_] == pytest.approx(row) for found in scores[1:] for id_, row in scores[0].items())
 
 
-def test_schedule_stays_within_one_block():
-    slots = mixing.slots_per_period({"a": 5, "b": 3, None: 0.01}, 100)
-    placed = mixing.fair_schedule(slots)
-    assert sum(slots.values()) == 100 and sorted(x for at in placed.values() for x in at) == list(range(100))
-    for source, at in placed.items():
-        for t in range(101):
-            assert abs(sum(x < t for x in at) - t * slots[source] / 100) < 1
+@pytest.mark.parametrize("weights, blocks", [
+    ([1, 1, 1], [17_000] * 3), ([5, 3, 0.01], [50_000, 30_000, 100]), ([2 + k % 7 for k in range(20_000)], [3] * 20_000)])
+def test_schedule_stays_within_one_block_at_any_length(weights, blocks):
+    slots = mixing.fair_schedule(weights, blocks)
+    assert len(set(np.concatenate(slots).tolist())) == sum(blocks)
+    all_there = min(at[-1] for at in slots) + 1
+    for weight, at in zip(weights, slots):
+        at, due = at[at < all_there], weight / sum(weights)
+        served = np.arange(len(at))
+        assert abs(served - due * at).max(initial=0) < 1 and abs(served + 1 - due * (at + 1)).max(initial=0) < 1
 
 
 def test_mix_places_every_document_once(docs):
-    found = mixing.mix_sources(docs, block_bytes=1000)
-    assert sorted(r.doc_id for r in found.select("doc_id").collect()) == list(range(10))
+    odd = docs.selectExpr("*", "'a' AS name", "'b' AS number", "'c' AS Slot", "1 AS cell", "2 AS `at.size`")
+    found = mixing.mix_sources(odd.union(odd.where("doc_id = 2")), block_bytes=1000)
+    assert sorted(r.doc_id for r in found.select("doc_id").collect()) == sorted([*range(10), 2])
+    assert found.columns == [*docs.columns, "name", "number", "cell", "at.size", *mixing.PLACE]
     assert found.where("slot < release OR slot >= deadline").count() == 0
     assert mixing.mix_sources(docs.where("false")).count() == 0
+    with pytest.raises(ValueError, match="no weight"):
+        mixing.mix_sources(docs, {"s0": 1.0, "s1": 1.0, "s2": 1.0})
+
+
+def test_mix_is_close_to_the_target_throughout(spark):
+    """Bytes of each source in every prefix of the mix, against its weight, until the first source runs out."""
+    rows = [(i, "x" * 99, "abc"[min(i % 7, 2)]) for i in range(21_000)]
+    weights = {"a": 0.2, "b": 0.3, "c": 0.5}
+    found = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights, block_bytes=5_000).toPandas()
+    sizes = found.groupby(["slot", "source"]).size().unstack(fill_value=0).sort_index() * 100
+    until = found.groupby("source").slot.max().min()
+    served = sizes.cumsum().loc[:until]
+    for source, weight in weights.items():
+        # Less than a block from the schedule, and one from the cells at the ends of blocks.
+        assert (served[source] - weight * served.sum(axis=1)).abs().max() < 2 * 5_000
 
 
 def test_passages_of_test_items(spark):
