@@ -98,15 +98,16 @@ def moments(
         means = df.agg(*[F.avg(v).alias(f"m{i}") for i, v in enumerate(values)]).first()
         shift = [means[f"m{i}"] if means[f"m{i}"] is not None else 0.0 for i in range(d)]
     shift = np.asarray(shift, dtype=float)
-    shifted = [v - F.lit(float(c)) for v, c in zip(values, shift)]
+    shifted = df.select(*([by] if by else []), *[(v - F.lit(float(c))).alias(f"_x{i}") for i, (v, c) in enumerate(zip(values, shift))])
     upper = [(i, j) for i in range(d) for j in range(i, d)]
-    terms = shifted + [shifted[i] * shifted[j] for i, j in upper]
-    vector = array_to_vector(F.array(*terms)).alias("_terms")
+    # One text for all terms: hundreds of single column objects take longer to build than the job to run.
+    terms = [f"_x{i}" for i in range(d)] + [f"_x{i} * _x{j}" for i, j in upper]
+    vector = array_to_vector(F.expr(f"array({', '.join(terms)})")).alias("_terms")
     summary = Summarizer.metrics("count", "sum").summary(F.col("_terms")).alias("_s")
     if by:
-        rows = df.select(F.col(by), vector).groupBy(by).agg(summary).collect()
+        rows = shifted.select(by, vector).groupBy(by).agg(summary).collect()
     else:
-        rows = df.select(vector).agg(summary).collect()
+        rows = shifted.select(vector).agg(summary).collect()
     out = {}
     for row in rows:
         stats = row["_s"]

@@ -10,13 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelfit.functions.labels import finite
 from panelfit.operators.linear import LinearModel, Moments, fit_linear, moments
 
 #: About the logarithm of a house price; statistics are taken around it.
@@ -25,12 +23,14 @@ USUAL = 12.0
 SPREAD = 6.0
 
 
-def _terms(features: Sequence[str]) -> dict[str, Column]:
+def _terms(features: Sequence[str]) -> dict[str, str]:
+    """Both terms of every feature as SQL text."""
     terms = {}
     for name in features:
-        value = F.col(name).cast("double")
-        terms[f"_log_{name}"] = F.when(finite(value), F.signum(value) * F.log1p(F.abs(value))).otherwise(0.0)
-        terms[f"_has_{name}"] = F.when(finite(value), 1.0).otherwise(0.0)
+        value = f"double(`{name}`)"
+        usable = f"isnotnull({value}) AND NOT isnan({value}) AND abs({value}) < double('Infinity')"
+        terms[f"_log_{name}"] = f"if({usable}, signum({value}) * log1p(abs({value})), 0D)"
+        terms[f"_has_{name}"] = f"if({usable}, 1D, 0D)"
     return terms
 
 
@@ -44,15 +44,15 @@ class LogPriceModel:
     def predict(self) -> Column:
         """The price as a column expression over the features."""
         terms = _terms(self.features)
-        weighted = [F.lit(float(w)) * terms[name] for name, w in zip(self.linear.features, self.linear.coefficients)]
-        log_price = reduce(lambda a, b: a + b, weighted, F.lit(float(self.linear.intercept)))
-        return F.exp(F.greatest(F.lit(self.low), F.least(F.lit(self.high), log_price)))
+        weighted = [f"{float(w)!r}D * {terms[name]}" for name, w in zip(self.linear.features, self.linear.coefficients)]
+        log_price = " + ".join([f"{float(self.linear.intercept)!r}D", *weighted])
+        return F.expr(f"exp(greatest({self.low!r}D, least({self.high!r}D, {log_price})))")
 
 
 def log_price_moments(rows: DataFrame, features: Sequence[str], price: str, by: str | None = None) -> dict:
     """Statistics for :func:`fit_log_price`, per value of ``by``. Prices have to be finite and above zero."""
     terms = _terms(features)
-    logs = rows.select(*([by] if by else []), *[c.alias(n) for n, c in terms.items()], F.log(price).alias("_log_price"))
+    logs = rows.select(*([by] if by else []), *[F.expr(c).alias(n) for n, c in terms.items()], F.log(price).alias("_log_price"))
     return moments(logs, list(terms), "_log_price", by=by, shift=[0.0] * len(terms) + [USUAL])
 
 
