@@ -188,15 +188,19 @@ def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text
     """Documents without their recurring lines, and how many went as ``dropped_lines``.
 
     A document that has nothing but such lines stays as it is: whether whole documents are copies is another
-    question. So do documents with a NULL key or text. Documents that share a key share its recurring lines.
+    question. So do documents with a NULL key or text. Documents that share a key share its recurring lines. An input
+    column named ``dropped_lines`` is replaced, all others are kept.
     """
-    found = recurring_lines(docs, key, text, **options).withColumnRenamed("id", "_id")
-    joined = docs.join(found, F.col(key) == F.col("_id"), "left").drop("_id")
-    lines = F.split(text, "\n", -1)
-    kept = F.filter(lines, lambda line, at: ~F.array_contains("recurring", at.cast("int")))
+    found = recurring_lines(docs, key, text, **options)
+    # Numbered names can't clash with those used here.
+    own = {name: f"c{i}" for i, name in enumerate(docs.columns)}
+    joined = docs.toDF(*own.values()).join(found, F.col(own[key]) == F.col("id"), "left")
+    kept = F.filter(F.split(own[text], "\n", -1), lambda line, at: ~F.array_contains("recurring", at.cast("int")))
     cut = F.coalesce(F.exists(kept, lambda line: F.length(F.trim(line)) > 0), F.lit(False))
-    joined = joined.withColumn("dropped_lines", F.when(cut, F.size("recurring")).otherwise(0))
-    return joined.withColumn(text, F.when(cut, F.array_join(kept, "\n")).otherwise(F.col(text))).drop("recurring")
+    joined = joined.withColumns({"dropped": F.when(cut, F.size("recurring")).otherwise(0),
+                                 own[text]: F.when(cut, F.array_join(kept, "\n")).otherwise(F.col(own[text]))})
+    own = {name: c for name, c in own.items() if name != "dropped_lines"} | {"dropped_lines": "dropped"}
+    return joined.select(*own.values()).toDF(*own)
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
