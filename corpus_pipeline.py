@@ -14,6 +14,11 @@ from panelfit.llm.text import read, remainder
 from panelfit.session import run_folder
 
 
+def _names(docs: DataFrame) -> list[str]:
+    """The columns of a frame as references, whatever characters their names have."""
+    return [f"`{name}`" for name in docs.columns]
+
+
 def _measured(docs: DataFrame) -> DataFrame:
     """The length column follows the text."""
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
@@ -28,19 +33,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that recur across them."""
-    return _measured(line_templates.drop_recurring_lines(docs).select(docs.columns))
+    return _measured(line_templates.drop_recurring_lines(docs).select(_names(docs)))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
+    """The document with the smallest id of each group of near duplicates.
+
+    Documents without an id stay, and rows that share an id stay or go together.
+    """
     found = simhash.near_duplicates(docs, width=3, max_bits=3)
-    return docs.join(found.where("doc_id = component").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    others = found.groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("component")).alias("first")).where("NOT first")
+    return docs.join(others, "doc_id", "left_anti").select(_names(docs))
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Contaminated documents go; from the others, what little they share with the benchmark is cut out."""
-    found = decontamination.find_passages(docs, read(spark, sf_dir, "benchmark")).where(~decontamination.contaminated())
-    return _measured(found.withColumn("text", decontamination.without_spans("text", "found.spans")).select(docs.columns))
+    own = {name: name if name == "text" else f"c{i}" for i, name in enumerate(docs.columns)}  # so that none is called "found"
+    found = decontamination.find_passages(docs.toDF(*own.values()), read(spark, sf_dir, "benchmark"))
+    clean = found.where(~decontamination.contaminated()).withColumn("text", decontamination.without_spans("text", "found.spans"))
+    return _measured(clean.select(*[F.col(c).alias(name) for name, c in own.items()]))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
