@@ -230,3 +230,39 @@ def test_repeated_passages(docs):
     found = {(r.id, r.other): r for r in passages.repeated_passages(docs).collect()}
     assert set(found) >= {(1, 0), (2, 0), (9, 8)} and {pair[0] for pair in found} <= {1, 2, 3, 9}
     assert found[9, 8].begin <= 95 and found[9, 8].end >= 155 and found[1, 0].end == 300
+
+
+def test_a_common_sentence_does_not_hide_a_longer_passage(spark):
+    """Forty documents have a sentence of 44 words; of later ones, two each share 50 words around it."""
+    around = lambda i, middle: f"{prose(i, 60)} {middle} {prose(i + 1, 60)}"
+    texts, expected = [], set()
+    for i in range(30):
+        sentence = prose(6000 + i, 44)
+        texts += [around(10_000 + 100 * i + 2 * k, sentence) for k in range(40)]
+        passage = f"{prose(7000 + i, 3)} {sentence} {prose(8000 + i, 3)}"
+        texts += [around(20_000 + 4 * i + 2 * k, passage) for k in range(2)]
+        expected.add(len(texts) - 1)
+    found = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), similarity=1.0)
+    assert {r.id for r in found.collect()} >= expected
+
+
+def test_exact_repeats_equal_brute_force(spark):
+    """Invented texts that take stretches of 20 to 90 words from each other, beside rows without a text or a key."""
+    rng, texts = random.Random(5), []
+    for i in range(150):
+        parts = [prose(9000 + i, rng.randrange(10, 200))]
+        for _ in range(rng.randrange(3) if texts else 0):
+            source = rng.choice(texts).split()
+            at = rng.randrange(len(source))
+            parts += [" ".join(source[at : at + rng.randrange(20, 90)]), prose(rng.randrange(10**6), 9)]
+        texts.append(" ".join(parts))
+    seen, expected = set(), set()
+    for i, words in enumerate(map(str.split, texts)):
+        own = {tuple(words[k : k + 50]) for k in range(len(words) - 49)}
+        if own & seen:
+            expected.add(i)
+        seen |= own
+    rows = [*enumerate(texts), (900, None), (901, ""), (None, texts[0]), (902, "few words")]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), similarity=1.0)
+    assert expected and {r.id for r in found.collect()} == expected
+    assert passages.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
