@@ -73,6 +73,13 @@ def test_merged_group_statistics_equal_whole(spark):
     assert np.allclose(merged.comoment, whole.comoment, rtol=1e-10)
 
 
+def test_groups_spread_over_many_tasks_count_every_row(spark):
+    rows = spark.range(0, 7919, 1, 23).selectExpr("nullif(id % 7, 0) AS g", "double(id) AS x", "double(id % 3) AS label")
+    found = moments(rows, ["x"], "label", by="g")
+    assert {g: m.n for g, m in found.items()} == {k or None: len(range(k, 7919, 7)) for k in range(7)}
+    assert found[None].mean[0] == pytest.approx(np.arange(0, 7919, 7).mean(), rel=1e-12)
+
+
 def test_one_feature_elastic_net_closed_form(spark):
     df, x, y, _ = _synthetic(spark)
     sx, sy = x[:, 0].std(), y.std()
@@ -195,6 +202,23 @@ def test_tree_kfold_search_matches_cross_validator(spark):
     assert ours.best == int(np.argmin(cv.avgMetrics))
 
 
+def test_searches_keep_only_what_a_fit_reads(spark):
+    from panelfit.operators.trees import preprocessing
+    from panelfit.operators.tuning import kfold_search
+
+    seen = []
+
+    class Watched(LinearRegression):
+        def _fit(self, dataset):
+            seen.append(dataset.columns)
+            return super()._fit(dataset)
+
+    rows = spark.range(200).selectExpr("id", "double(id % 7) AS x", "double(id % 5) AS unused", "double(id % 7) + id % 3 AS label")
+    model = Watched()
+    search = kfold_search(preprocessing(["x"], model), model, grid(regParam=(0.0, 0.5)), rows, 2, key=("id",))
+    assert seen[:4] == [["scaled_features", "label"]] * 4 and search.best == 0
+
+
 def test_forests_of_any_size_are_scored_from_the_longest(spark):
     """Each score equals the error of the mean of the first trees, computed tree by tree in NumPy."""
     from pyspark.ml.functions import vector_to_array
