@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,11 +43,17 @@ class LogPriceModel:
     high: float
 
     def predict(self) -> Column:
-        """The price as a column expression over the features."""
-        terms = _terms(self.features)
-        weighted = [f"{float(w)!r}D * {terms[name]}" for name, w in zip(self.linear.features, self.linear.coefficients)]
-        log_price = " + ".join([f"{float(self.linear.intercept)!r}D", *weighted])
-        return F.expr(f"exp(greatest({self.low!r}D, least({self.high!r}D, {log_price})))")
+        """The price as a column over the features."""
+        return _predict([self], F.lit(0))
+
+    def prices(self, values: np.ndarray) -> np.ndarray:
+        """The prices of rows whose features are the columns of ``values``; NaN where one is missing."""
+        usable = np.isfinite(values)
+        logs = np.where(usable, values, 0.0)
+        weights = dict(zip(self.linear.features, self.linear.coefficients))
+        by_log, by_presence = (np.array([weights[f"{kind}{name}"] for name in self.features]) for kind in ("_log_", "_has_"))
+        log_price = self.linear.intercept + np.sign(logs) * np.log1p(np.abs(logs)) @ by_log + usable @ by_presence
+        return np.exp(np.clip(log_price, self.low, self.high))
 
 
 def log_price_moments(rows: DataFrame, features: Sequence[str], price: str, by: str | None = None) -> dict:
@@ -63,5 +70,19 @@ def fit_log_price(stats: Moments, features: Sequence[str]) -> LogPriceModel:
 
 
 def predict_by(models: Mapping[object, LogPriceModel], by: str) -> Column:
-    """The prediction of the model that belongs to a row's value of ``by``."""
-    return F.coalesce(*[F.when(F.col(by) == F.lit(value), model.predict()) for value, model in models.items()])
+    """The prediction of the model that belongs to a row's value of ``by``; NULL where there is none."""
+    number = F.coalesce(*[F.when(F.col(by) == F.lit(value), F.lit(i)) for i, value in enumerate(models)], F.lit(-1))
+    return _predict(list(models.values()), number)
+
+
+def _predict(models: Sequence[LogPriceModel], number: Column) -> Column:
+    # Whole batches at a time: as one expression, all terms of all models are too long for the JVM to compile.
+    @F.pandas_udf("double")
+    def predict(of: pd.Series, *features: pd.Series) -> pd.Series:
+        values, out = np.stack([x.to_numpy(float) for x in features], axis=1), np.full(len(of), np.nan)
+        for i in of.unique():
+            if i >= 0:
+                out[of == i] = models[i].prices(values[of == i])
+        return pd.Series(out)
+
+    return predict(number, *[F.col(f"`{name}`").cast("double") for name in models[0].features])

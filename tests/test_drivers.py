@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from panelfit.columns import CORE_FEATURES, SALE_PRICE
 from panelfit.operators.importance import shuffle_importance, with_shuffled_features
-from panelfit.operators.logprice import fit_log_price, log_price_moments
+from panelfit.operators.logprice import fit_log_price, log_price_moments, predict_by
 from panelfit.operators.metrics import evaluate, interval, resampled_metrics
 from panelfit.plans import drivers, linear
 
@@ -27,6 +27,18 @@ def test_log_prices_follow_a_power_law_and_take_any_row(spark):
     assert all(math.isfinite(r.p) and r.p > 0 for r in odd.select(model.predict().alias("p")).collect())
 
 
+def test_prices_of_many_models_are_no_long_expression(spark):
+    rows = spark.range(400).selectExpr("id % 8 AS level", "1 + id % 13 AS x", "double(exp(id % 8 + id % 13)) AS price")
+    stats = log_price_moments(rows, ["x"], "price", by="level")
+    models = {level: fit_log_price(s, ["x"]) for level, s in stats.items()}
+    assert sorted(models) == list(range(8)) and all(s.n == 50 for s in stats.values())
+    all_ = predict_by(models, "level")
+    assert "log1p" not in str(all_).lower()
+    odd = spark.createDataFrame([(0, 2.0), (0, None), (0, math.nan), (0, math.inf), (7, 2.0), (9, 2.0), (None, 2.0)], "level int, x double")
+    known, *missing, other, unseen, null = [r[0] for r in odd.coalesce(1).select(all_).collect()]
+    assert len(set(missing)) == 1 and missing[0] > 0 and other > 100 * known > 0 and unseen is None and null is None
+
+
 def test_shuffled_copies_change_one_feature_and_keep_its_values(spark):
     rows = spark.createDataFrame([(g, i, i * 10, -i) for g in ("a", None) for i in range(40)], "g string, id int, x int, y int")
     copies = with_shuffled_features(rows, ["x", "y"], ["id"], "g").collect()
