@@ -3,8 +3,10 @@
 import os
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
@@ -266,3 +268,10 @@ def test_exact_repeats_equal_brute_force(spark):
     found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), similarity=1.0)
     assert expected and {r.id for r in found.collect()} == expected
     assert passages.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_windows_of_few_texts_are_held_at_once():
+    batch = pd.DataFrame({"id": range(250), "text": [prose(i, 60) for i in range(250)]})
+    every = SimpleNamespace(value=np.full(1 << passages.FILTER_BITS - 3, 255, np.uint8))
+    found = list(passages._recurring_windows(46, 2, every)(iter([batch])))
+    assert [x["id"].nunique() for x in found] == [100, 100, 50]
