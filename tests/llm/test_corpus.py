@@ -248,6 +248,42 @@ def test_a_common_sentence_does_not_hide_a_longer_passage(spark):
     assert {r.id for r in found.collect()} >= expected
 
 
+def test_later_documents_alike_are_linked_whatever_earlier_ones_share(spark):
+    """Invented: 70 documents share a sentence of 40 words, and some of them, with one word changed, ten words more."""
+    sentence, texts, expected = prose(31, 40), [], set()
+    for i in range(70):
+        tail = prose(32_000 + i // 2 if i >= 40 else 33_000 + i, 10).split()
+        if i >= 40 and i % 2:
+            expected.add((i, i - 1))
+        middle = sentence.split()
+        if i >= 40 and i % 2:
+            middle[12] = "other"
+        texts.append(" ".join([prose(34_000 + i, 30), *middle, *tail, prose(35_000 + i, 30)]))
+    found = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {(r.id, r.other) for r in found.collect()} == expected
+
+
+def test_near_repeats_equal_brute_force(spark):
+    rng, texts = random.Random(8), []
+    for i in range(60):
+        parts = [prose(41_000 + i, rng.randrange(5, 60))]
+        for _ in range(2 if i else 0):
+            source = rng.choice(texts).split()
+            at = rng.randrange(len(source))
+            taken = source[at : at + rng.randrange(40, 80)]
+            taken[rng.randrange(len(taken))] = "other"
+            parts += [" ".join(taken), prose(rng.randrange(10**6), 9)]
+        texts.append(" ".join(parts))
+    grams = [[tuple(w[k : k + 5]) for k in range(len(w) - 4)] for w in map(str.split, texts)]
+    passages_of = [[set(g[k : k + 46]) for k in range(len(g) - 45)] for g in grams]
+    similar = lambda a, b: len(a & b) >= 0.8 * len(a | b)
+    expected = {(i, j) for i in range(60) for j in range(i) if any(similar(a, b) for a in passages_of[i] for b in passages_of[j])}
+    found = {(r.id, r.other) for r in passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    # Those with the same words around a match are linked through the first of them.
+    first = lambda i: {i} | {b for a, b in found if a == i}
+    assert expected and all((i, j) in found or first(i) & first(j) for i, j in expected)
+
+
 def test_exact_repeats_equal_brute_force(spark):
     """Invented texts that take stretches of 20 to 90 words from each other, beside rows without a text or a key."""
     rng, texts = random.Random(5), []
