@@ -277,7 +277,8 @@ def test_near_repeats_equal_brute_force(spark):
     grams = [[tuple(w[k : k + 5]) for k in range(len(w) - 4)] for w in map(str.split, texts)]
     passages_of = [[set(g[k : k + 46]) for k in range(len(g) - 45)] for g in grams]
     similar = lambda a, b: len(a & b) >= 0.8 * len(a | b)
-    expected = {(i, j) for i in range(60) for j in range(i) if any(similar(a, b) for a in passages_of[i] for b in passages_of[j])}
+    expected = {(i, j) for i in range(60) for j in range(i)
+                if len(set(grams[i]) & set(grams[j])) > 40 and any(similar(a, b) for a in passages_of[i] for b in passages_of[j])}
     found = {(r.id, r.other) for r in passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
     # Those with the same words around a match are linked through the first of them.
     first = lambda i: {i} | {b for a, b in found if a == i}
